@@ -79,3 +79,21 @@ class VersionedTable:
         if latest is not None:
             return latest
         return self.commit(empty.limit(0), 0)
+
+
+def input_signature(spark: SparkSession, data_dir: str, names: list[str]) -> tuple:
+    """(name, bytes, modification time) of each input table, for job identities.
+
+    Stored state keyed by this signature is reused only while the inputs are
+    unchanged; rewriting an input table gives the job a fresh folder.
+    """
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    out = []
+    for name in names:
+        path = jvm.org.apache.hadoop.fs.Path(f"{data_dir.rstrip('/')}/{name}.parquet")
+        fs = path.getFileSystem(conf)
+        summary = fs.getContentSummary(path)
+        status = fs.getFileStatus(path)
+        out.append((name, int(summary.getLength()), int(status.getModificationTime())))
+    return (data_dir, tuple(out))
