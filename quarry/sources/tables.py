@@ -56,19 +56,33 @@ class VersionedTable:
     def exists(self) -> bool:
         return self.latest_version() is not None
 
-    def read(self, version: int | None = None) -> DataFrame:
-        """Rows of a committed version (the newest by default)."""
+    def read(self, version: int | None = None, schema: str | None = None) -> DataFrame:
+        """Rows of a committed version (the newest by default).
+
+        Pass ``schema`` for tables that may be empty: an empty snapshot has no
+        data file to take the schema from.
+        """
         v = self.latest_version() if version is None else version
         if v is None:
             raise FileNotFoundError(f"no committed version under {self.root}")
-        return self.spark.read.parquet(self._data(v))
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+        return reader.parquet(self._data(v))
+
+    def commit(
+        self, df: DataFrame, version: int | None = None, partition_by: list[str] | None = None
+    ) -> int:
+        """Write ``df`` as a new snapshot and commit it; returns its version.
 
-    def commit(self, df: DataFrame, version: int | None = None) -> int:
-        """Write ``df`` as a new snapshot and commit it; returns its version."""
+        ``partition_by`` lays the snapshot out in folders by those columns so
+        readers filtering on them skip the other folders.
+        """
         if version is None:
             latest = self.latest_version()
             version = 0 if latest is None else latest + 1
-        df.write.mode("overwrite").parquet(self._data(version))
+        writer = df.write.mode("overwrite")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(self._data(version))
         marker = self.spark.range(1).select(F.lit(version).cast("bigint").alias("version"))
         marker.coalesce(1).write.mode("append").parquet(self._commits)
         return version
