@@ -50,3 +50,24 @@ def parse_float(field: Column) -> Column:
 def parse_double(field: Column) -> Column:
     """A double from decimal text, else null."""
     return F.when(is_decimal_text(field), field.try_cast("double"))
+
+
+# A token of a whitespace-separated list: a maximal run of non-space, non-tab characters.
+LIST_TOKEN_PATTERN = "[^ \t]+"
+# A token that is a plain non-negative decimal integer.
+DIGITS_PATTERN = "^[0-9]+$"
+
+
+def list_tokens(line: Column) -> Column:
+    """Tokens of a space- or tab-separated line; a blank line gives ``[]``."""
+    return F.coalesce(F.regexp_extract_all(line, F.lit(LIST_TOKEN_PATTERN), 0), F.array().cast("array<string>"))
+
+
+def all_digits(tokens: Column) -> Column:
+    """True when every token consists only of the digits 0-9 (true for ``[]``)."""
+    return F.forall(tokens, lambda t: t.rlike(DIGITS_PATTERN))
+
+
+def int_set(tokens: Column) -> Column:
+    """Tokens as distinct integers in ascending order."""
+    return F.array_sort(F.array_distinct(F.transform(tokens, lambda t: t.try_cast("bigint"))))
