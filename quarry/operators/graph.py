@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.sources.tables import VersionedTable
@@ -18,6 +18,8 @@ from quarry.sources.tables import VersionedTable
 log = logging.getLogger(__name__)
 
 MISSING = "Missing"
+PAGERANK_STATE_DDL = "id bigint, rank double, delta double, has_out boolean"
+EDGE_SHARES_DDL = "src bigint, dst bigint, share double"
 
 
 def route_edges(routes: DataFrame, src: str = "src_airport_id", dst: str = "dst_airport_id") -> DataFrame:
@@ -137,13 +139,16 @@ def pagerank(
             )
         )
         latest = table.commit(start, 0)
-    shares = spark.read.parquet(shares_path)
-
-    for k in range(latest, max_iter):
-        state = table.read(k)
-        sending = F.col("has_out") if tol is None else (F.col("has_out") & (F.col("delta") > tol))
-        if state.filter(sending).limit(1).count() == 0:
-            break
+    shares = spark.read.schema(EDGE_SHARES_DDL).parquet(shares_path)
+
+    sending = F.col("has_out") if tol is None else (F.col("has_out") & (F.col("delta") > tol))
+    # Senders of the next round are counted while each round is written
+    # (an observed metric of the write), so checking for convergence costs
+    # no extra pass; only a resumed run counts its starting round once.
+    senders = table.read(latest, schema=PAGERANK_STATE_DDL).filter(sending).limit(1).count()
+    k = latest
+    while senders and k < max_iter:
+        state = table.read(k, schema=PAGERANK_STATE_DDL)
         received = (
             state.filter(sending)
             .select(F.col("id").alias("src"), "delta")
@@ -155,11 +160,13 @@ def pagerank(
         nxt = state.join(received, "id", "left").select(
             "id", (F.col("rank") + delta).alias("rank"), delta, "has_out"
         )
-        table.commit(nxt, k + 1)
-    else:
-        if tol is not None:
-            log.warning("pagerank stopped at max_iter=%d before converging", max_iter)
-    return table.read().select("id", "rank")
+        watch = Observation(f"pagerank-round-{k + 1}")
+        table.commit(nxt.observe(watch, F.count_if(sending).alias("senders")), k + 1)
+        senders = watch.get["senders"]
+        k += 1
+    if senders and tol is not None:
+        log.warning("pagerank stopped at max_iter=%d before converging", max_iter)
+    return table.read(schema=PAGERANK_STATE_DDL).select("id", "rank")
 
 
 def normalized_ranks(ranks: DataFrame) -> DataFrame:

@@ -8,9 +8,7 @@ reading, and how streaming jobs make each micro-batch apply exactly once.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -27,16 +25,21 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 class VersionedTable:
-    """Snapshots under ``{root}/data/v={n}``, committed in ``{root}/commits``.
+    """Snapshots under ``{root}/data/v={n}``, committed by marker files in ``{root}/commits``.
 
-    A snapshot is visible only after its commit row is appended, so a job that
-    stops between writing data and committing leaves the previous version in
-    place; re-running the same version number overwrites the partial data.
+    A snapshot is visible only after its marker file ``commits/{n}`` exists,
+    so a job that stops between writing data and committing leaves the
+    previous version in place; re-running the same version number overwrites
+    the partial data.  Finding the newest version is one directory listing on
+    the file system, with no Spark job.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        jvm = spark.sparkContext._jvm
+        self._Path = jvm.org.apache.hadoop.fs.Path
+        self._fs = self._Path(self.root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
     @property
     def _commits(self) -> str:
@@ -47,11 +50,11 @@ class VersionedTable:
 
     def latest_version(self) -> int | None:
         """The newest committed version, or None for a table never written."""
-        try:
-            row = self.spark.read.parquet(self._commits).agg(F.max("version")).first()
-        except AnalysisException:
+        commits = self._Path(self._commits)
+        if not self._fs.exists(commits):
             return None
-        return None if row is None or row[0] is None else int(row[0])
+        versions = [int(st.getPath().getName()) for st in self._fs.listStatus(commits) if st.getPath().getName().isdigit()]
+        return max(versions) if versions else None
 
     def exists(self) -> bool:
         return self.latest_version() is not None
@@ -59,8 +62,9 @@ class VersionedTable:
     def read(self, version: int | None = None, schema: str | None = None) -> DataFrame:
         """Rows of a committed version (the newest by default).
 
-        Pass ``schema`` for tables that may be empty: an empty snapshot has no
-        data file to take the schema from.
+        Pass ``schema`` for tables that may be empty (an empty snapshot has no
+        data file to take the schema from); it also saves a schema-inference
+        pass over the files.
         """
         v = self.latest_version() if version is None else version
         if v is None:
@@ -83,8 +87,7 @@ class VersionedTable:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self._data(version))
-        marker = self.spark.range(1).select(F.lit(version).cast("bigint").alias("version"))
-        marker.coalesce(1).write.mode("append").parquet(self._commits)
+        self._fs.create(self._Path(f"{self._commits}/{version}"), True).close()
         return version
 
     def ensure(self, empty: DataFrame) -> int:
