@@ -18,7 +18,7 @@ from quarry.functions.binary import be_int32
 
 CELL = ["row_key", "family", "qualifier"]
 CELL_COLUMNS = ["row_key", "family", "qualifier", "value", "write_ts", "seq"]
-CELL_DDL = "row_key binary, family string, qualifier string, value binary, write_ts timestamp, seq bigint"
+CELL_DDL = "row_key binary, family string, qualifier string, value binary, write_ts timestamp_ntz, seq bigint"
 
 
 def latest_cells(puts: DataFrame) -> DataFrame:

@@ -89,7 +89,7 @@ def keyed_merge_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the puts before July 2024 as a table, then merge the rest into the stored table."""
     table = VersionedTable(spark, run_dir(spark, "keyed_merge_batches"))
     puts = _puts(spark, data_dir)
-    first = F.col("write_ts") < F.lit(SECOND_BATCH_START).cast("timestamp")
+    first = F.col("write_ts") < F.lit(SECOND_BATCH_START).cast("timestamp_ntz")
     upsert_into(spark, table, puts.filter(first))
     return upsert_into(spark, table, puts.filter(~first))
 

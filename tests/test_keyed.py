@@ -57,7 +57,7 @@ def _puts(spark):
         "family",
         "qualifier",
         F.when(F.col("v").isNotNull(), int32_be(F.col("v"))).alias("value"),
-        F.col("ts").cast("timestamp").alias("write_ts"),
+        F.col("ts").cast("timestamp_ntz").alias("write_ts"),
     )
 
 
