@@ -176,6 +176,35 @@ def top_hubs_by_out_degree(spark: SparkSession, data_dir: str, k: int = 10) -> D
     )
 
 
+def airport_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vertex's distinct destinations and origins and its route counts each way.
+
+    Both directions are partial aggregates over the edge table (one row per
+    airport pair), so a hub is reduced in every map task; the two sides meet
+    in one full outer join on vertex id, then take names from the vertex table.
+    """
+    edges = _edges(spark, data_dir)
+    out = edges.groupBy(F.col("src").alias("id")).agg(
+        F.count(F.lit(1)).alias("out_degree"), F.sum("weight").alias("routes_out")
+    )
+    inc = edges.groupBy(F.col("dst").alias("id")).agg(
+        F.count(F.lit(1)).alias("in_degree"), F.sum("weight").alias("routes_in")
+    )
+    zero = F.lit(0).cast("bigint")
+    return (
+        _vertices(spark, data_dir)
+        .join(out, "id", "left")
+        .join(inc, "id", "left")
+        .select(
+            "id", "name", "country",
+            F.coalesce("out_degree", zero).alias("out_degree"),
+            F.coalesce("in_degree", zero).alias("in_degree"),
+            F.coalesce("routes_out", zero).alias("routes_out"),
+            F.coalesce("routes_in", zero).alias("routes_in"),
+        )
+    )
+
+
 def route_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count route rows by endpoint status; store the unusable rows with their status."""
     routes = _routes(spark, data_dir)
@@ -259,6 +288,15 @@ SELECT (row_number() OVER (ORDER BY out_degree DESC, deg.id))::INTEGER AS pos, d
        coalesce(l.name, 'Missing') AS name, out_degree, n_routes
 FROM deg LEFT JOIN listed l ON l.id = deg.id ORDER BY out_degree DESC, deg.id LIMIT 10"""
 
+AIRPORT_DEGREES_SQL = f"""WITH {EDGES_CTE},
+ends AS (SELECT src AS id FROM edges UNION SELECT dst FROM edges UNION SELECT id FROM listed),
+o AS (SELECT src AS id, count(*)::BIGINT AS d, sum(weight)::BIGINT AS r FROM edges GROUP BY src),
+i AS (SELECT dst AS id, count(*)::BIGINT AS d, sum(weight)::BIGINT AS r FROM edges GROUP BY dst)
+SELECT ends.id, coalesce(l.name, 'Missing') AS name, coalesce(l.country, 'Missing') AS country,
+       coalesce(o.d, 0)::BIGINT AS out_degree, coalesce(i.d, 0)::BIGINT AS in_degree,
+       coalesce(o.r, 0)::BIGINT AS routes_out, coalesce(i.r, 0)::BIGINT AS routes_in
+FROM ends LEFT JOIN listed l USING (id) LEFT JOIN o USING (id) LEFT JOIN i USING (id)"""
+
 ROUTE_VALIDATION_SQL = f"""WITH {EDGES_CTE}
 SELECT CASE WHEN src_airport_id IS NULL OR dst_airport_id IS NULL THEN 'null_endpoint'
             WHEN src_airport_id NOT IN (SELECT id FROM listed) OR dst_airport_id NOT IN (SELECT id FROM listed)

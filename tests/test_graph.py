@@ -19,6 +19,7 @@ CASES = [
     (graph.country_pair_routes, graph.COUNTRY_PAIR_ROUTES_SQL),
     (graph.top_hubs_by_out_degree, graph.TOP_HUBS_SQL),
     (graph.route_validation, graph.ROUTE_VALIDATION_SQL),
+    (graph.airport_degrees, graph.AIRPORT_DEGREES_SQL),
     (graph.airport_graph_job, graph.COMMON_NEIGHBORS_SQL),
     (graph.airport_pagerank_ten_rounds, graph.PAGERANK_TEN_ROUNDS_SQL),
 ]
