@@ -118,15 +118,14 @@ def pagerank(
     Round ``k`` is committed to ``state_dir`` as version ``k``; calling again
     with the same folder resumes from the last committed round.
     """
-    table = VersionedTable(spark, state_dir)
-    shares_path = f"{state_dir}/edge_shares"
+    table = VersionedTable(spark, f"{state_dir}/rounds")
+    shares_table = VersionedTable(spark, f"{state_dir}/edge_shares")
     latest = table.latest_version()
     if latest is None:
         out = edges.groupBy("src").agg(F.count(F.lit(1)).alias("deg"), F.sum("weight").alias("wsum"))
         share = (F.col("weight") / F.col("wsum")) if weighted else (F.lit(1.0) / F.col("deg"))
-        edges.join(out, "src").select("src", "dst", share.cast("double").alias("share")).write.mode(
-            "overwrite"
-        ).parquet(shares_path)
+        if not shares_table.exists():
+            shares_table.commit(edges.join(out, "src").select("src", "dst", share.cast("double").alias("share")), 0)
         senders = out.select(F.col("src").alias("id"), F.lit(True).alias("has_out"))
         start = (
             vertex_ids.select("id")
@@ -139,7 +138,7 @@ def pagerank(
             )
         )
         latest = table.commit(start, 0)
-    shares = spark.read.schema(EDGE_SHARES_DDL).parquet(shares_path)
+    shares = shares_table.read(0, schema=EDGE_SHARES_DDL)
 
     sending = F.col("has_out") if tol is None else (F.col("has_out") & (F.col("delta") > tol))
     # Senders of the next round are counted while each round is written

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import graph, ranking
-from quarry.session import job_dir
+from quarry.session import job_dir, run_dir
 from quarry.sources.sinks import quarantine_sink, single_file_sink
 from quarry.sources.tables import input_signature, read_table
 
@@ -123,9 +123,9 @@ def airport_graph_job(spark: SparkSession, data_dir: str) -> DataFrame:
     Reports go to Parquet tables in the job folder; the common-successor rows
     are written as one file and returned as read back from it.
     """
-    out = job_dir(spark, "airport_graph_job", data_dir)
-    country_top10_airports(spark, data_dir).write.mode("overwrite").parquet(f"{out}/country_top10")
-    airport_rank_lookup(spark, data_dir).write.mode("overwrite").parquet(f"{out}/rank_lookup")
+    out = run_dir(spark, "airport_graph_job")
+    country_top10_airports(spark, data_dir).write.parquet(f"{out}/country_top10")
+    airport_rank_lookup(spark, data_dir).write.parquet(f"{out}/rank_lookup")
     common = graph.common_neighbors(_edges(spark, data_dir))
     single_file_sink(common, f"{out}/common_successors")
     return spark.read.parquet(f"{out}/common_successors")
@@ -221,7 +221,7 @@ def route_validation(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumn("status", status)
         .select(*routes.columns, "status")
     )
-    quarantine_sink(classified.filter(F.col("status") != "ok"), job_dir(spark, "route_quarantine", data_dir))
+    quarantine_sink(classified.filter(F.col("status") != "ok"), run_dir(spark, "route_quarantine"))
     return classified.groupBy("status").agg(F.count(F.lit(1)).alias("n"))
 
 

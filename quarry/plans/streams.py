@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from quarry.operators import graph, keyed, mining, text
 from quarry.session import job_dir
-from quarry.sources.sinks import quarantine_sink
 from quarry.streaming.incremental import add_counts, file_stream, run_into_table
 
 WORD_COUNTS_DDL = "word string, n bigint"
@@ -49,26 +48,26 @@ def edge_weights_stream(spark: SparkSession, source: str, state_dir: str) -> Dat
 def item_counts_stream(spark: SparkSession, source: str, state_dir: str) -> DataFrame:
     """Per-item basket counts and the number of valid baskets of a stream of basket lines.
 
-    Invalid lines of every batch are stored aside under the batch's number,
-    so a replayed batch overwrites its own quarantine files.  The basket total
-    is kept on a reserved row (null item) and spread onto every row on read.
+    Invalid lines of every batch are set aside as a side output committed
+    with the batch's table version, so a replayed batch never stores them
+    twice.  The basket total is kept on a reserved row (null item) and spread
+    onto every row on read.
     """
 
     def merge(table: DataFrame, batch: DataFrame, batch_id: int) -> DataFrame:
         parsed = mining.parse_baskets(batch)
-        quarantine_sink(
-            parsed.filter(~F.col("valid")).select("basket_id", "line"), f"{state_dir}/quarantine/batch={batch_id}"
-        )
+        rejected = parsed.filter(~F.col("valid")).select("basket_id", "line")
         valid = parsed.filter("valid")
         per_item = valid.select(F.explode("items").alias("item")).groupBy("item").agg(F.count(F.lit(1)).alias("freq"))
         total = valid.agg(F.count(F.lit(1)).alias("freq")).select(F.lit(None).cast("bigint").alias("item"), "freq")
         stored = table.select("item", "freq")
-        return (
+        merged = (
             stored.unionByName(per_item).unionByName(total)
             .groupBy("item")
             .agg(F.sum("freq").cast("bigint").alias("freq"))
             .withColumn("n_baskets", F.lit(None).cast("bigint"))
         )
+        return merged, {"quarantine": rejected}
 
     empty = spark.createDataFrame([], ITEM_COUNTS_DDL)
     table = run_into_table(spark, file_stream(spark, source), state_dir, empty, merge, ITEM_COUNTS_DDL, "item_counts")

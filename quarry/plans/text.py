@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import text
-from quarry.session import job_dir
+from quarry.session import run_dir
 from quarry.sources.sinks import text_sink
 from quarry.sources.tables import read_table
 
@@ -31,8 +31,8 @@ def top_words_job(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     The counts are stored once and both reports read them, so the corpus is
     tokenized a single time.  Returns the top-``k`` rows.
     """
-    out = job_dir(spark, "top_words_job", data_dir)
-    text.word_count(_lines(spark, data_dir)).write.mode("overwrite").parquet(f"{out}/counts")
+    out = run_dir(spark, "top_words_job")
+    text.word_count(_lines(spark, data_dir)).write.parquet(f"{out}/counts")
     counts = spark.read.parquet(f"{out}/counts")
     top = text.top_words(counts, k)
     text_sink(top.select("word", "n"), f"{out}/top_words", order_by=None)

@@ -16,7 +16,7 @@ def text_sink(df: DataFrame, path: str, sep: str = "\t", order_by: list[str] | N
     out = df
     if order_by:
         out = out.orderBy(*order_by)
-    out.select(F.concat_ws(sep, *cols).alias("value")).write.mode("overwrite").text(path)
+    out.select(F.concat_ws(sep, *cols).alias("value")).write.text(path)
 
 
 def single_file_sink(df: DataFrame, path: str, fmt: str = "parquet", **options: str) -> None:
@@ -25,7 +25,7 @@ def single_file_sink(df: DataFrame, path: str, fmt: str = "parquet", **options:
     All rows pass through one task, so use this only for results whose size is
     bounded (reports, edge lists of a bounded graph), never for fact tables.
     """
-    df.repartition(1).write.mode("overwrite").options(**options).format(fmt).save(path)
+    df.repartition(1).write.options(**options).format(fmt).save(path)
 
 
 def bucket_of(key: Column, n: int) -> Column:
@@ -46,12 +46,11 @@ def partitioned_text_sink(df: DataFrame, key: str, path: str, n: int = 2, sep: s
         .repartition(n, "bucket")
         .sortWithinPartitions("bucket", key)
         .select("bucket", F.concat_ws(sep, *cols).alias("value"))
-        .write.mode("overwrite")
-        .partitionBy("bucket")
+        .write.partitionBy("bucket")
         .text(path)
     )
 
 
 def quarantine_sink(rejected: DataFrame, path: str) -> None:
     """Store rejected input rows, unchanged, with their reason, as Parquet."""
-    rejected.write.mode("overwrite").parquet(path)
+    rejected.write.parquet(path)

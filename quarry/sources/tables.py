@@ -8,6 +8,8 @@ reading, and how streaming jobs make each micro-batch apply exactly once.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -25,13 +27,15 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 class VersionedTable:
-    """Snapshots under ``{root}/data/v={n}``, committed by marker files in ``{root}/commits``.
-
-    A snapshot is visible only after its marker file ``commits/{n}`` exists,
-    so a job that stops between writing data and committing leaves the
-    previous version in place; re-running the same version number overwrites
-    the partial data.  Finding the newest version is one directory listing on
-    the file system, with no Spark job.
+    """Snapshots under ``{root}/data``, committed by marker files in ``{root}/commits``.
+
+    Every write goes to a fresh attempt folder ``data/v={n}-{attempt}`` and is
+    made visible by creating the marker ``commits/{n}.{attempt}``.  A job that
+    stops before its marker leaves the previous version in place and its
+    unfinished folder unread; nothing is ever overwritten or deleted.  Side
+    outputs written with a version (such as rejected rows) share its attempt,
+    so only committed ones are read.  Finding the newest version is one
+    directory listing on the file system, with no Spark job.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -45,16 +49,25 @@ class VersionedTable:
     def _commits(self) -> str:
         return f"{self.root}/commits"
 
-    def _data(self, version: int) -> str:
-        return f"{self.root}/data/v={version}"
+    def _markers(self) -> dict[int, str]:
+        """Committed version -> its attempt id."""
+        commits = self._Path(self._commits)
+        if not self._fs.exists(commits):
+            return {}
+        found = {}
+        for st in self._fs.listStatus(commits):
+            version, _, attempt = st.getPath().getName().partition(".")
+            if version.isdigit() and attempt and not attempt.endswith("crc"):
+                found[int(version)] = attempt
+        return found
+
+    def _data(self, version: int, attempt: str) -> str:
+        return f"{self.root}/data/v={version}-{attempt}"
 
     def latest_version(self) -> int | None:
         """The newest committed version, or None for a table never written."""
-        commits = self._Path(self._commits)
-        if not self._fs.exists(commits):
-            return None
-        versions = [int(st.getPath().getName()) for st in self._fs.listStatus(commits) if st.getPath().getName().isdigit()]
-        return max(versions) if versions else None
+        markers = self._markers()
+        return max(markers) if markers else None
 
     def exists(self) -> bool:
         return self.latest_version() is not None
@@ -66,28 +79,45 @@ class VersionedTable:
         data file to take the schema from); it also saves a schema-inference
         pass over the files.
         """
-        v = self.latest_version() if version is None else version
-        if v is None:
-            raise FileNotFoundError(f"no committed version under {self.root}")
+        markers = self._markers()
+        v = max(markers, default=None) if version is None else version
+        if v is None or v not in markers:
+            raise FileNotFoundError(f"no committed version {version} under {self.root}")
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
-        return reader.parquet(self._data(v))
+        return reader.parquet(self._data(v, markers[v]))
+
+    def read_side(self, name: str, schema: str) -> DataFrame:
+        """Rows of side output ``name`` over every committed version."""
+        markers = self._markers()
+        paths = [f"{self.root}/side/{name}/v={v}-{a}" for v, a in sorted(markers.items())]
+        paths = [p for p in paths if self._fs.exists(self._Path(p))]
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*paths)
 
     def commit(
-        self, df: DataFrame, version: int | None = None, partition_by: list[str] | None = None
+        self,
+        df: DataFrame,
+        version: int | None = None,
+        partition_by: list[str] | None = None,
+        side: dict[str, DataFrame] | None = None,
     ) -> int:
-        """Write ``df`` as a new snapshot and commit it; returns its version.
+        """Write ``df`` (and any side outputs) as version ``version`` and commit it.
 
         ``partition_by`` lays the snapshot out in folders by those columns so
-        readers filtering on them skip the other folders.
+        readers filtering on them skip the other folders.  Returns the version.
         """
         if version is None:
             latest = self.latest_version()
             version = 0 if latest is None else latest + 1
-        writer = df.write.mode("overwrite")
+        attempt = uuid.uuid4().hex[:12]
+        writer = df.write
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.parquet(self._data(version))
-        self._fs.create(self._Path(f"{self._commits}/{version}"), True).close()
+        writer.parquet(self._data(version, attempt))
+        for name, rows in (side or {}).items():
+            rows.write.parquet(f"{self.root}/side/{name}/v={version}-{attempt}")
+        self._fs.create(self._Path(f"{self._commits}/{version}.{attempt}"), False).close()
         return version
 
     def ensure(self, empty: DataFrame) -> int:

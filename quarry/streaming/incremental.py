@@ -24,7 +24,9 @@ from pyspark.sql import functions as F
 
 from quarry.sources.tables import VersionedTable
 
-Merge = Callable[[DataFrame, DataFrame, int], DataFrame]
+# A merge returns the new table, or the new table and side outputs by name
+# (rows set aside from the batch), which are committed with the same version.
+Merge = Callable[[DataFrame, DataFrame, int], "DataFrame | tuple[DataFrame, dict[str, DataFrame]]"]
 
 
 def _is_file(spark: SparkSession, path: str) -> bool:
@@ -61,8 +63,8 @@ def run_into_table(
 ) -> DataFrame:
     """Run ``stream`` until no input is left, merging each batch into the table.
 
-    ``merge(table, batch, batch_id)`` returns the new table contents.  Returns
-    the newest committed table.
+    ``merge(table, batch, batch_id)`` returns the new table contents, alone or
+    with side outputs.  Returns the newest committed table.
     """
     table = VersionedTable(spark, f"{state_dir}/table")
     table.ensure(empty)
@@ -73,7 +75,9 @@ def run_into_table(
         if latest is not None and latest >= version:
             return
         current = table.read(schema=schema)
-        table.commit(merge(current, batch, batch_id), version)
+        result = merge(current, batch, batch_id)
+        new, side = result if isinstance(result, tuple) else (result, None)
+        table.commit(new, version, side=side)
 
     query = (
         stream.writeStream.queryName(query_name)

@@ -78,7 +78,7 @@ def test_newest_write_wins_in_any_split(spark, tmp_path):
     for part in [puts.filter("seq >= 3"), puts.filter("seq < 3"), puts]:
         keyed.upsert_into(spark, table, part)
     assert _decoded(table.read(schema=keyed_ops.CELL_DDL)) == whole
-    assert os.path.isdir(tmp_path / "t" / "data" / "v=3" / "family=cf1")
+    assert [p.name for p in (tmp_path / "t" / "data").glob("v=3-*/family=cf1")] == ["family=cf1"]
 
 
 def test_histogram_files_split_and_sorted(spark, mid_dir):

@@ -73,3 +73,27 @@ def test_cell_upsert_resume(spark, small_dir, tmp_path):
     write(1)
     final = streams.cell_upsert_stream(spark, f"{folder}/input", state)
     assert_same_rows(final.collect(), duck_rows(small_dir, keyed.LATEST_CELLS_SQL))
+
+
+def test_item_stream_sets_aside_invalid_lines_once(spark, odd_dir, tmp_path):
+    from quarry.sources.tables import VersionedTable
+
+    folder = str(tmp_path)
+    write = _split_copy(spark, odd_dir, "basket_lines", folder, 2)
+    state = f"{folder}/state"
+    write(0)
+    streams.item_counts_stream(spark, f"{folder}/input", state)
+    write(1)
+    streams.item_counts_stream(spark, f"{folder}/input", state)
+    last = max(int(x) for x in os.listdir(f"{state}/checkpoint/commits") if x.isdigit())
+    for name in (str(last), f".{last}.crc"):
+        if os.path.exists(f"{state}/checkpoint/commits/{name}"):
+            os.remove(f"{state}/checkpoint/commits/{name}")
+    streams.item_counts_stream(spark, f"{folder}/input", state)
+    rejected = VersionedTable(spark, f"{state}/table").read_side("quarantine", "basket_id bigint, line string")
+    expected = duck_rows(
+        odd_dir,
+        "SELECT basket_id, line FROM basket_lines WHERE len(list_filter(regexp_extract_all(line, '[^ \t]+'), "
+        "lambda x: NOT regexp_full_match(x, '[0-9]+'))) > 0",
+    )
+    assert_same_rows(rejected.collect(), expected)
