@@ -110,16 +110,34 @@ class VersionedTable:
         if version is None:
             latest = self.latest_version()
             version = 0 if latest is None else latest + 1
+        def write(path: str, attempt: str) -> None:
+            writer = df.write
+            if partition_by:
+                writer = writer.partitionBy(*partition_by)
+            writer.parquet(path)
+            for name, rows in (side or {}).items():
+                rows.write.parquet(f"{self.root}/side/{name}/v={version}-{attempt}")
+
+        return self.commit_with(version, write)
+
+    def commit_with(self, version: int, write) -> int:
+        """Commit version ``version`` written by ``write(path, attempt)`` to a fresh folder.
+
+        For outputs that are not DataFrames, such as saved models.
+        """
         attempt = uuid.uuid4().hex[:12]
-        writer = df.write
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(self._data(version, attempt))
-        for name, rows in (side or {}).items():
-            rows.write.parquet(f"{self.root}/side/{name}/v={version}-{attempt}")
+        write(self._data(version, attempt), attempt)
         self._fs.create(self._Path(f"{self._commits}/{version}.{attempt}"), False).close()
         return version
 
+    def path(self, version: int | None = None) -> str:
+        """The folder holding a committed version (the newest by default)."""
+        markers = self._markers()
+        v = max(markers, default=None) if version is None else version
+        if v is None or v not in markers:
+            raise FileNotFoundError(f"no committed version {version} under {self.root}")
+        return self._data(v, markers[v])
+
     def ensure(self, empty: DataFrame) -> int:
         """Create version 0 from ``empty`` unless the table already exists."""
         latest = self.latest_version()
