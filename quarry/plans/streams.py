@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 
 from quarry.operators import graph, keyed, mining, text
 from quarry.session import job_dir
-from quarry.streaming.incremental import add_counts, file_stream, run_into_table
+from quarry.streaming.incremental import file_stream, run_changes, run_to_files
 
 WORD_COUNTS_DDL = "word string, n bigint"
 EDGE_WEIGHTS_DDL = "src bigint, dst bigint, weight bigint"
-ITEM_COUNTS_DDL = "item bigint, freq bigint, n_baskets bigint"
+ITEM_COUNTS_DDL = "item bigint, freq bigint"
 
 
 def _source(data_dir: str, name: str) -> str:
@@ -24,73 +24,60 @@ def _source(data_dir: str, name: str) -> str:
 
 
 def word_counts_stream(spark: SparkSession, source: str, state_dir: str) -> DataFrame:
-    """Word counts of a stream of text lines (column ``value``), kept in a table."""
-    merge_counts = add_counts(["word"])
-
-    def merge(table: DataFrame, batch: DataFrame, batch_id: int) -> DataFrame:
-        return merge_counts(table, text.word_count(batch), batch_id)
-
-    empty = spark.createDataFrame([], WORD_COUNTS_DDL)
-    return run_into_table(spark, file_stream(spark, source), state_dir, empty, merge, WORD_COUNTS_DDL, "word_counts")
+    """Word counts of a stream of text lines (column ``value``)."""
+    log = run_changes(spark, text.word_count(file_stream(spark, source)), state_dir, WORD_COUNTS_DDL, "word_counts")
+    return log.groupBy("word").agg(F.max("n").alias("n"))
 
 
 def edge_weights_stream(spark: SparkSession, source: str, state_dir: str) -> DataFrame:
-    """Directed edge weights of a stream of route rows, kept in a table."""
-    merge_counts = add_counts(["src", "dst"], "weight")
-
-    def merge(table: DataFrame, batch: DataFrame, batch_id: int) -> DataFrame:
-        return merge_counts(table, graph.route_edges(batch), batch_id)
-
-    empty = spark.createDataFrame([], EDGE_WEIGHTS_DDL)
-    return run_into_table(spark, file_stream(spark, source), state_dir, empty, merge, EDGE_WEIGHTS_DDL, "edge_weights")
+    """Directed edge weights of a stream of route rows."""
+    updates = graph.route_edges(file_stream(spark, source))
+    log = run_changes(spark, updates, state_dir, EDGE_WEIGHTS_DDL, "edge_weights")
+    return log.groupBy("src", "dst").agg(F.max("weight").alias("weight"))
 
 
 def item_counts_stream(spark: SparkSession, source: str, state_dir: str) -> DataFrame:
     """Per-item basket counts and the number of valid baskets of a stream of basket lines.
 
-    Invalid lines of every batch are set aside as a side output committed
-    with the batch's table version, so a replayed batch never stores them
-    twice.  The basket total is kept on a reserved row (null item) and spread
-    onto every row on read.
+    Every valid basket contributes its items plus one null item, so a single
+    aggregation counts both the baskets per item and, under the null item,
+    the baskets overall.  Invalid lines are appended, unchanged, to a
+    quarantine folder by a second query over the same files.
     """
-
-    def merge(table: DataFrame, batch: DataFrame, batch_id: int) -> DataFrame:
-        parsed = mining.parse_baskets(batch)
-        rejected = parsed.filter(~F.col("valid")).select("basket_id", "line")
-        valid = parsed.filter("valid")
-        per_item = valid.select(F.explode("items").alias("item")).groupBy("item").agg(F.count(F.lit(1)).alias("freq"))
-        total = valid.agg(F.count(F.lit(1)).alias("freq")).select(F.lit(None).cast("bigint").alias("item"), "freq")
-        stored = table.select("item", "freq")
-        merged = (
-            stored.unionByName(per_item).unionByName(total)
-            .groupBy("item")
-            .agg(F.sum("freq").cast("bigint").alias("freq"))
-            .withColumn("n_baskets", F.lit(None).cast("bigint"))
-        )
-        return merged, {"quarantine": rejected}
-
-    empty = spark.createDataFrame([], ITEM_COUNTS_DDL)
-    table = run_into_table(spark, file_stream(spark, source), state_dir, empty, merge, ITEM_COUNTS_DDL, "item_counts")
-    n = table.filter(F.col("item").isNull()).select("freq")
+    parsed = mining.parse_baskets(file_stream(spark, source))
+    run_to_files(
+        parsed.filter(~F.col("valid")).select("basket_id", "line"),
+        f"{state_dir}/quarantine",
+        f"{state_dir}/quarantine_checkpoint",
+        "basket_quarantine",
+    )
+    with_total = F.concat(F.col("items"), F.array(F.lit(None).cast("bigint")))
+    updates = (
+        parsed.filter("valid")
+        .select(F.explode(with_total).alias("item"))
+        .groupBy("item")
+        .agg(F.count(F.lit(1)).alias("freq"))
+    )
+    log = run_changes(spark, updates, state_dir, ITEM_COUNTS_DDL, "item_counts")
+    counts = log.groupBy("item").agg(F.max("freq").alias("freq"))
+    total = counts.filter(F.col("item").isNull()).select(F.col("freq").alias("n_baskets"))
+    # One row at most: the basket total.
     return (
-        table.filter(F.col("item").isNotNull())
-        .select("item", "freq")
-        .crossJoin(F.broadcast(n.select(F.coalesce(F.sum("freq"), F.lit(0)).cast("bigint").alias("n_baskets"))))
+        counts.filter(F.col("item").isNotNull())
+        .crossJoin(F.broadcast(total.select(F.coalesce(F.max("n_baskets"), F.lit(0)).cast("bigint").alias("n_baskets"))))
+        .select("item", F.col("freq").cast("bigint").alias("freq"), "n_baskets")
     )
 
 
 def cell_upsert_stream(spark: SparkSession, source: str, state_dir: str) -> DataFrame:
     """The latest-cell table kept current from a stream of cell writes, late ones included.
 
-    No watermark is set: the newest-write-wins merge accepts a write however
-    late it arrives, and the stored table is the only state.
+    No watermark is set, so a write is applied however late it arrives; the
+    state store holds the winning put of every cell.
     """
-
-    def merge(table: DataFrame, batch: DataFrame, batch_id: int) -> DataFrame:
-        return keyed.merge_cells(table, batch)
-
-    empty = spark.createDataFrame([], keyed.CELL_DDL)
-    return run_into_table(spark, file_stream(spark, source), state_dir, empty, merge, keyed.CELL_DDL, "cell_upsert")
+    updates = keyed.latest_cells(file_stream(spark, source))
+    log = run_changes(spark, updates, state_dir, keyed.CELL_DDL, "cell_upsert")
+    return keyed.latest_cells(log)
 
 
 def streaming_word_count(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -72,6 +72,17 @@ class VersionedTable:
     def exists(self) -> bool:
         return self.latest_version() is not None
 
+    def has_version(self, version: int) -> bool:
+        return version in self._markers()
+
+    def read_all(self, schema: str) -> DataFrame:
+        """Rows of every committed version together (for change logs)."""
+        markers = self._markers()
+        paths = [self._data(v, a) for v, a in sorted(markers.items())]
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*paths)
+
     def read(self, version: int | None = None, schema: str | None = None) -> DataFrame:
         """Rows of a committed version (the newest by default).
 

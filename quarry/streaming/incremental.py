@@ -1,33 +1,30 @@
-"""Structured Streaming jobs that keep a stored result table current.
+"""Structured Streaming jobs that keep a result table current.
 
 Each job reads an append-only folder of Parquet files with the file stream
-source and merges every micro-batch into a :class:`VersionedTable` from
-``foreachBatch``.  Micro-batch ``k`` is committed as table version ``k + 1``:
-
-* the stream checkpoint records which files each batch holds, so after a stop
-  Spark replays an unfinished batch with exactly the same files;
+source and runs a stateful streaming aggregation: Spark's state store keeps
+the current value of every key, checkpointed with the stream, and in update
+mode each micro-batch yields only the keys whose value changed.  Those rows
+are appended, under the micro-batch number, to a write-once change log (a
+:class:`VersionedTable` with one version per batch):
+
+* the stream checkpoint records which files each batch holds and the state
+  after it, so after a stop Spark replays an unfinished batch exactly;
 * a batch whose version is already committed is skipped, so a batch that was
-  merged just before the stop is not applied twice.
+  logged just before the stop is not logged twice.
 
-Together these give exactly-once results across restarts.  The merge rules
-(sums of counts, newest write wins) need no other state, so the stored table is
-the only state kept.  Runs use ``availableNow``: process everything present,
-then stop; schedule the job to keep the table current.
+A batch therefore writes only what it changed, never the whole table, and the
+current table is the newest logged value of every key (``latest``).  Runs use
+``availableNow``: process everything present, then stop; schedule the job to
+keep the table current.  On a cluster, set the RocksDB state store provider
+for large key sets.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from quarry.sources.tables import VersionedTable
 
-# A merge returns the new table, or the new table and side outputs by name
-# (rows set aside from the batch), which are committed with the same version.
-Merge = Callable[[DataFrame, DataFrame, int], "DataFrame | tuple[DataFrame, dict[str, DataFrame]]"]
-
 
 def _is_file(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
@@ -52,53 +49,47 @@ def file_stream(spark: SparkSession, path: str, max_files_per_trigger: int | Non
     return reader.parquet(path)
 
 
-def run_into_table(
-    spark: SparkSession,
-    stream: DataFrame,
-    state_dir: str,
-    empty: DataFrame,
-    merge: Merge,
-    schema: str,
-    query_name: str,
-) -> DataFrame:
-    """Run ``stream`` until no input is left, merging each batch into the table.
+def run_changes(spark: SparkSession, updates: DataFrame, state_dir: str, schema: str, query_name: str) -> DataFrame:
+    """Run a streaming aggregation until no input is left, logging changed rows.
 
-    ``merge(table, batch, batch_id)`` returns the new table contents, alone or
-    with side outputs.  Returns the newest committed table.
+    ``updates`` is a streaming aggregation whose columns match ``schema``.
+    Returns every logged row (all batches) for the caller to reduce to the
+    newest value per key.
     """
-    table = VersionedTable(spark, f"{state_dir}/table")
-    table.ensure(empty)
+    log = VersionedTable(spark, f"{state_dir}/changes")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        version = batch_id + 1
-        latest = table.latest_version()
-        if latest is not None and latest >= version:
+        if log.has_version(batch_id):
+            # Already logged: still run the batch (writing nothing) so the
+            # state store commits its state for this batch.
+            batch.write.format("noop").mode("overwrite").save()
             return
-        current = table.read(schema=schema)
-        result = merge(current, batch, batch_id)
-        new, side = result if isinstance(result, tuple) else (result, None)
-        table.commit(new, version, side=side)
+        log.commit(batch, batch_id)
 
     query = (
-        stream.writeStream.queryName(query_name)
+        updates.writeStream.queryName(query_name)
+        .outputMode("update")
         .option("checkpointLocation", f"{state_dir}/checkpoint")
         .foreachBatch(apply)
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    return table.read(schema=schema)
+    return log.read_all(schema)
 
 
-def add_counts(keys: list[str], value: str = "n") -> Merge:
-    """A merge that adds a batch's per-key counts to the stored counts."""
+def run_to_files(rows: DataFrame, path: str, checkpoint: str, query_name: str) -> None:
+    """Append a stream's rows to Parquet files at ``path`` until no input is left.
 
-    def merge(table: DataFrame, batch_counts: DataFrame, batch_id: int) -> DataFrame:
-        return (
-            table.select(*keys, value)
-            .unionByName(batch_counts.select(*keys, value))
-            .groupBy(*keys)
-            .agg(F.sum(value).cast("bigint").alias(value))
-        )
-
-    return merge
+    The file sink records committed files in its own log, so readers of
+    ``path`` see every row exactly once across restarts.
+    """
+    query = (
+        rows.writeStream.queryName(query_name)
+        .format("parquet")
+        .option("path", path)
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()

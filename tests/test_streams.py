@@ -76,8 +76,6 @@ def test_cell_upsert_resume(spark, small_dir, tmp_path):
 
 
 def test_item_stream_sets_aside_invalid_lines_once(spark, odd_dir, tmp_path):
-    from quarry.sources.tables import VersionedTable
-
     folder = str(tmp_path)
     write = _split_copy(spark, odd_dir, "basket_lines", folder, 2)
     state = f"{folder}/state"
@@ -90,7 +88,7 @@ def test_item_stream_sets_aside_invalid_lines_once(spark, odd_dir, tmp_path):
         if os.path.exists(f"{state}/checkpoint/commits/{name}"):
             os.remove(f"{state}/checkpoint/commits/{name}")
     streams.item_counts_stream(spark, f"{folder}/input", state)
-    rejected = VersionedTable(spark, f"{state}/table").read_side("quarantine", "basket_id bigint, line string")
+    rejected = spark.read.parquet(f"{state}/quarantine")
     expected = duck_rows(
         odd_dir,
         "SELECT basket_id, line FROM basket_lines WHERE len(list_filter(regexp_extract_all(line, '[^ \t]+'), "
