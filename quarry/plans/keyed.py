@@ -1,11 +1,10 @@
 """Keyed cell table jobs over the ``cell_puts`` write log.
 
-The stored table is a :class:`~quarry.sources.tables.VersionedTable` of latest
-cells, laid out in one folder per column family and sorted by row key inside
-each file, so a scan of one family reads only its folder and a key-range filter
-can skip row groups.  Each write job merges its puts into the newest snapshot
-and commits a new one; a job that stops before its commit leaves the previous
-snapshot in place.
+The stored table is a :class:`~quarry.operators.keyed.CellStore`: a base
+snapshot plus one part per write, each laid out in one folder per column
+family and sorted by row key, so a scan of one family reads only its folders
+and a key-range filter can skip row groups.  A write stores only its own
+batch; a job that stops before its commit leaves the table as it was.
 """
 
 from __future__ import annotations
@@ -16,7 +15,7 @@ from pyspark.sql import functions as F
 from quarry.operators import keyed, ranking
 from quarry.session import job_dir, run_dir
 from quarry.sources.sinks import partitioned_text_sink
-from quarry.sources.tables import VersionedTable, read_table
+from quarry.sources.tables import read_table
 
 SCAN_FAMILY = "cf1"
 SCAN_QUALIFIER = "cq1"
@@ -29,19 +28,10 @@ def _puts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "cell_puts")
 
 
-def _store(table: VersionedTable, cells: DataFrame) -> int:
-    """Commit latest cells as the next snapshot, one folder per family."""
-    return table.commit(cells.sortWithinPartitions("family", "row_key"), partition_by=["family"])
-
-
-def upsert_into(spark: SparkSession, table: VersionedTable, puts: DataFrame) -> DataFrame:
-    """Create the table if absent, merge ``puts`` into its newest snapshot, commit."""
-    empty = spark.createDataFrame([], keyed.CELL_DDL)
-    if table.latest_version() is None:
-        _store(table, empty)
-    merged = keyed.merge_cells(table.read(schema=keyed.CELL_DDL).select(*keyed.CELL_COLUMNS), puts)
-    _store(table, merged)
-    return table.read(schema=keyed.CELL_DDL).select(*keyed.CELL_COLUMNS)
+def upsert_into(store: keyed.CellStore, puts: DataFrame) -> DataFrame:
+    """Create the table if absent, apply ``puts`` with newest write wins, return the table."""
+    store.put(puts)
+    return store.read()
 
 
 def keyed_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,8 +45,8 @@ def keyed_fill_and_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     The table lives in the shared folder under this input's identity, so a
     second run finds it and re-applies the same puts, which changes nothing.
     """
-    table = VersionedTable(spark, job_dir(spark, "keyed_table", data_dir))
-    stored = upsert_into(spark, table, _puts(spark, data_dir))
+    store = keyed.CellStore(spark, job_dir(spark, "keyed_table", data_dir))
+    stored = upsert_into(store, _puts(spark, data_dir))
     scanned = keyed.decoded_scan(keyed.column_cells(stored, SCAN_FAMILY, SCAN_QUALIFIER))
     return scanned.select("key", "value").orderBy("key")
 
@@ -87,11 +77,11 @@ def cell_value_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def keyed_merge_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the puts before July 2024 as a table, then merge the rest into the stored table."""
-    table = VersionedTable(spark, run_dir(spark, "keyed_merge_batches"))
+    store = keyed.CellStore(spark, run_dir(spark, "keyed_merge_batches"))
     puts = _puts(spark, data_dir)
     first = F.col("write_ts") < F.lit(SECOND_BATCH_START).cast("timestamp_ntz")
-    upsert_into(spark, table, puts.filter(first))
-    return upsert_into(spark, table, puts.filter(~first))
+    upsert_into(store, puts.filter(first))
+    return upsert_into(store, puts.filter(~first))
 
 
 def cell_write_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ reading, and how streaming jobs make each micro-batch apply exactly once.
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -29,7 +30,7 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 class VersionedTable:
     """Snapshots under ``{root}/data``, committed by marker files in ``{root}/commits``.
 
-    Every write goes to a fresh attempt folder ``data/v={n}-{attempt}`` and is
+    Every write goes to a fresh attempt folder ``data/{n}-{attempt}`` and is
     made visible by creating the marker ``commits/{n}.{attempt}``.  A job that
     stops before its marker leaves the previous version in place and its
     unfinished folder unread; nothing is ever overwritten or deleted.  Side
@@ -62,7 +63,7 @@ class VersionedTable:
         return found
 
     def _data(self, version: int, attempt: str) -> str:
-        return f"{self.root}/data/v={version}-{attempt}"
+        return f"{self.root}/data/{version}-{attempt}"
 
     def latest_version(self) -> int | None:
         """The newest committed version, or None for a table never written."""
@@ -75,13 +76,14 @@ class VersionedTable:
     def has_version(self, version: int) -> bool:
         return version in self._markers()
 
-    def read_all(self, schema: str) -> DataFrame:
-        """Rows of every committed version together (for change logs)."""
+    def read_all(self, schema: str, after: int | None = None) -> DataFrame:
+        """Rows of every committed version (above ``after``) together, for change logs."""
         markers = self._markers()
-        paths = [self._data(v, a) for v, a in sorted(markers.items())]
+        paths = [self._data(v, a) for v, a in sorted(markers.items()) if after is None or v > after]
         if not paths:
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*paths)
+        # One scan per version: each may hold its own partition folders.
+        return reduce(DataFrame.unionByName, [self.spark.read.schema(schema).parquet(p) for p in paths])
 
     def read(self, version: int | None = None, schema: str | None = None) -> DataFrame:
         """Rows of a committed version (the newest by default).
@@ -100,11 +102,12 @@ class VersionedTable:
     def read_side(self, name: str, schema: str) -> DataFrame:
         """Rows of side output ``name`` over every committed version."""
         markers = self._markers()
-        paths = [f"{self.root}/side/{name}/v={v}-{a}" for v, a in sorted(markers.items())]
+        paths = [f"{self.root}/side/{name}/{v}-{a}" for v, a in sorted(markers.items())]
         paths = [p for p in paths if self._fs.exists(self._Path(p))]
         if not paths:
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*paths)
+        # One scan per version: each may hold its own partition folders.
+        return reduce(DataFrame.unionByName, [self.spark.read.schema(schema).parquet(p) for p in paths])
 
     def commit(
         self,
@@ -127,7 +130,7 @@ class VersionedTable:
                 writer = writer.partitionBy(*partition_by)
             writer.parquet(path)
             for name, rows in (side or {}).items():
-                rows.write.parquet(f"{self.root}/side/{name}/v={version}-{attempt}")
+                rows.write.parquet(f"{self.root}/side/{name}/{version}-{attempt}")
 
         return self.commit_with(version, write)
 
