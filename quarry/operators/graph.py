@@ -170,9 +170,7 @@ def pagerank(
 
 def normalized_ranks(ranks: DataFrame) -> DataFrame:
     """Ranks rescaled to sum to the number of vertices (scalar subqueries, no join)."""
-    stats = ranks.agg(F.count(F.lit(1)).alias("v"), F.sum("rank").alias("r"))
-    v = stats.select("v").scalar()
-    r = stats.select("r").scalar()
+    v, r = ranks.agg(F.count(F.lit(1)).alias("v"), F.sum("rank").alias("r")).first()
     return ranks.select("id", (F.col("rank") * v / r).alias("rank"))
 
 

@@ -95,17 +95,22 @@ def airport_rank_lookup(spark: SparkSession, data_dir: str, target_name: str = L
     """World and in-country rank of the listed airport with the given name (lowest id)."""
     ranked = _ranked_listed(spark, data_dir)
     target = ranked.filter(F.col("name") == target_name).orderBy("id").limit(1)
-    t_rank = graph.rank_key(target.select("rank").scalar())
-    t_country = target.select("country").scalar()
+    found = target.select("rank", "country").first()
+    if found is None:
+        return target.select("id", "country", "rank", F.lit(None).cast("bigint").alias("world_rank"),
+                             F.lit(None).cast("bigint").alias("country_rank"))
+    t_rank = graph.rank_key(F.lit(found["rank"]))
+    t_country = found["country"]
     key = graph.rank_key(F.col("rank"))
     counts = ranked.agg(
         ranking.count_strictly_greater_rank(key, t_rank).alias("world_rank"),
         ranking.count_strictly_greater_rank(F.when(F.col("country") == t_country, key), t_rank).alias("country_rank"),
     )
+    world, country = counts.first()
     return target.select(
         "id", "country", "rank",
-        counts.select("world_rank").scalar().alias("world_rank"),
-        counts.select("country_rank").scalar().alias("country_rank"),
+        F.lit(world).cast("bigint").alias("world_rank"),
+        F.lit(country).cast("bigint").alias("country_rank"),
     )
 
 
