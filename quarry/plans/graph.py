@@ -210,6 +210,26 @@ def airport_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def route_reciprocity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per origin country: directed edges, how many have the reverse edge, and that share.
+
+    The reverse test is a left semi-style equi-join of the edge table with
+    itself on swapped endpoints (one row per airport pair on each side), so
+    no pairs are generated beyond the edges themselves.  Self-loops count as
+    their own reverse.  Unlisted origins fall under 'Missing'.
+    """
+    edges = _edges(spark, data_dir).select("src", "dst")
+    reverse = edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"), F.lit(True).alias("_r"))
+    flagged = edges.join(reverse, ["src", "dst"], "left")
+    countries = _vertices(spark, data_dir).select(F.col("id").alias("src"), "country")
+    return (
+        flagged.join(countries, "src", "left")
+        .groupBy(F.coalesce("country", F.lit(graph.MISSING)).alias("country"))
+        .agg(F.count(F.lit(1)).alias("n_edges"), F.count("_r").alias("n_reciprocated"))
+        .withColumn("share", F.col("n_reciprocated") / F.col("n_edges"))
+    )
+
+
 def route_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count route rows by endpoint status; store the unusable rows with their status."""
     routes = _routes(spark, data_dir)
@@ -302,6 +322,12 @@ SELECT ends.id, coalesce(l.name, 'Missing') AS name, coalesce(l.country, 'Missin
        coalesce(o.r, 0)::BIGINT AS routes_out, coalesce(i.r, 0)::BIGINT AS routes_in
 FROM ends LEFT JOIN listed l USING (id) LEFT JOIN o USING (id) LEFT JOIN i USING (id)"""
 
+ROUTE_RECIPROCITY_SQL = f"""WITH {EDGES_CTE}
+SELECT coalesce(l.country, 'Missing') AS country, count(*)::BIGINT AS n_edges,
+       count(r.src)::BIGINT AS n_reciprocated, count(r.src) / count(*) AS share
+FROM edges e LEFT JOIN edges r ON r.src = e.dst AND r.dst = e.src LEFT JOIN listed l ON l.id = e.src
+GROUP BY 1"""
+
 ROUTE_VALIDATION_SQL = f"""WITH {EDGES_CTE}
 SELECT CASE WHEN src_airport_id IS NULL OR dst_airport_id IS NULL THEN 'null_endpoint'
             WHEN src_airport_id NOT IN (SELECT id FROM listed) OR dst_airport_id NOT IN (SELECT id FROM listed)

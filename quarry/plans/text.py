@@ -61,6 +61,11 @@ def word_count_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
     return text.word_count(_lines(spark, data_dir), by=["source"])
 
 
+def word_pair_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Occurrences of every pair of adjacent words within a line of the corpus."""
+    return text.word_pairs(_lines(spark, data_dir))
+
+
 def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Texts (stripped) that occur on two or more lines."""
     return text.repeated_lines(_lines(spark, data_dir))
@@ -106,6 +111,11 @@ FROM (SELECT line_id, unnest(regexp_extract_all(value, '[A-Za-z0-9''-]+')) AS wo
              unnest(range(1, len(regexp_extract_all(value, '[A-Za-z0-9''-]+')) + 1)) AS pos
       FROM corpus_lines)"""
 
+WORD_PAIR_COUNT_SQL = r"""
+WITH t AS (SELECT line_id, regexp_extract_all(value, '[A-Za-z0-9''-]+') AS w FROM corpus_lines),
+p AS (SELECT w[i] AS first, w[i + 1] AS second FROM t, range(1, len(t.w)) r(i))
+SELECT first, second, count(*)::BIGINT AS n FROM p GROUP BY ALL"""
+
 REPEATED_LINES_SQL = r"""
 WITH t AS (
   SELECT regexp_replace(value, '^[ \t\n\r\f\v]+|[ \t\n\r\f\v]+$', '', 'g') AS text, line_id FROM corpus_lines

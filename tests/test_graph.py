@@ -20,6 +20,7 @@ CASES = [
     (graph.top_hubs_by_out_degree, graph.TOP_HUBS_SQL),
     (graph.route_validation, graph.ROUTE_VALIDATION_SQL),
     (graph.airport_degrees, graph.AIRPORT_DEGREES_SQL),
+    (graph.route_reciprocity, graph.ROUTE_RECIPROCITY_SQL),
     (graph.airport_graph_job, graph.COMMON_NEIGHBORS_SQL),
     (graph.airport_pagerank_ten_rounds, graph.PAGERANK_TEN_ROUNDS_SQL),
 ]

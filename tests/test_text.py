@@ -16,6 +16,7 @@ CASES = [
     (text.same_frequency_word_rows, text.SAME_FREQUENCY_WORD_ROWS_SQL),
     (text.tokenize_lines, text.TOKENIZE_LINES_SQL),
     (text.repeated_lines, text.REPEATED_LINES_SQL),
+    (text.word_pair_count, text.WORD_PAIR_COUNT_SQL),
 ]
 
 
