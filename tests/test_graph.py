@@ -131,3 +131,16 @@ def test_distinct_destinations_estimate(spark, small_dir):
             assert est[src][1] == d
         else:
             assert abs(est[src][1] - d) <= 0.05 * d
+
+
+def test_rank_in_country_matches_brute_force(spark, small_dir):
+    rows = graph.airport_rank_in_country(spark, small_dir).collect()
+    ranks = {r.id: r.rank for r in graph.airport_pagerank(spark, small_dir).collect()}
+    listed = graph_ops.listed_airports(spark.read.parquet(f"{small_dir}/airports.parquet")).collect()
+    assert sorted(r.id for r in rows) == sorted(a.id for a in listed)
+    by_country = {}
+    for a in listed:
+        by_country.setdefault(a.country, []).append(round(ranks[a.id], 12))
+    for r in rows:
+        mine = round(ranks[r.id], 12)
+        assert r.country_rank == 1 + sum(1 for x in by_country[r.country] if x > mine)
