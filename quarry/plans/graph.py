@@ -122,6 +122,20 @@ def airport_rank_in_country(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def pagerank_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each country's listed airports, their summed PageRank and its share of the total.
+
+    The share is over all vertices, unlisted ones included, so the shares of
+    listed countries sum to less than one when unlisted endpoints hold rank.
+    """
+    ranks = _ranks(spark, data_dir)
+    total = ranks.agg(F.sum("rank")).first()[0]
+    per_country = _ranked_listed(spark, data_dir).groupBy("country").agg(
+        F.count(F.lit(1)).alias("n_airports"), F.sum("rank").alias("rank_sum")
+    )
+    return per_country.withColumn("share", F.col("rank_sum") / F.lit(float(total)))
+
+
 def airport_graph_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole graph job: rank, report leaderboards and the lookup, write common successors.
 

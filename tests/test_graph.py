@@ -144,3 +144,19 @@ def test_rank_in_country_matches_brute_force(spark, small_dir):
     for r in rows:
         mine = round(ranks[r.id], 12)
         assert r.country_rank == 1 + sum(1 for x in by_country[r.country] if x > mine)
+
+
+def test_pagerank_by_country_sums(spark, small_dir):
+    got = {r.country: r for r in graph.pagerank_by_country(spark, small_dir).collect()}
+    ranks = {r.id: r.rank for r in graph.airport_pagerank(spark, small_dir).collect()}
+    listed = graph_ops.listed_airports(spark.read.parquet(f"{small_dir}/airports.parquet")).collect()
+    total = sum(ranks.values())
+    expected = {}
+    for a in listed:
+        n, s = expected.get(a.country, (0, 0.0))
+        expected[a.country] = (n + 1, s + ranks[a.id])
+    assert set(got) == set(expected)
+    for country, (n, s) in expected.items():
+        assert got[country].n_airports == n
+        assert got[country].rank_sum == pytest.approx(s, rel=1e-9)
+        assert got[country].share == pytest.approx(s / total, rel=1e-9)
