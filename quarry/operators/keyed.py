@@ -33,11 +33,6 @@ def latest_cells(puts: DataFrame) -> DataFrame:
     )
 
 
-def merge_cells(table: DataFrame, puts: DataFrame) -> DataFrame:
-    """A stored table of latest cells with more puts applied (same rule)."""
-    return latest_cells(table.select(*CELL_COLUMNS).unionByName(puts.select(*CELL_COLUMNS)))
-
-
 class CellStore:
     """A stored keyed table: a compacted base snapshot plus later batch parts.
 

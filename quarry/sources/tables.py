@@ -19,24 +19,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` exists on its file system."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
-
-
 class VersionedTable:
     """Snapshots under ``{root}/data``, committed by marker files in ``{root}/commits``.
 
     Every write goes to a fresh attempt folder ``data/{n}-{attempt}`` and is
     made visible by creating the marker ``commits/{n}.{attempt}``.  A job that
     stops before its marker leaves the previous version in place and its
-    unfinished folder unread; nothing is ever overwritten or deleted.  Side
-    outputs written with a version (such as rejected rows) share its attempt,
-    so only committed ones are read.  Finding the newest version is one
-    directory listing on the file system, with no Spark job.
+    unfinished folder unread; nothing is ever overwritten or deleted.  Finding
+    the newest version is one directory listing on the file system, with no
+    Spark job.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -99,24 +90,13 @@ class VersionedTable:
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
         return reader.parquet(self._data(v, markers[v]))
 
-    def read_side(self, name: str, schema: str) -> DataFrame:
-        """Rows of side output ``name`` over every committed version."""
-        markers = self._markers()
-        paths = [f"{self.root}/side/{name}/{v}-{a}" for v, a in sorted(markers.items())]
-        paths = [p for p in paths if self._fs.exists(self._Path(p))]
-        if not paths:
-            return self.spark.createDataFrame([], schema)
-        # One scan per version: each may hold its own partition folders.
-        return reduce(DataFrame.unionByName, [self.spark.read.schema(schema).parquet(p) for p in paths])
-
     def commit(
         self,
         df: DataFrame,
         version: int | None = None,
         partition_by: list[str] | None = None,
-        side: dict[str, DataFrame] | None = None,
     ) -> int:
-        """Write ``df`` (and any side outputs) as version ``version`` and commit it.
+        """Write ``df`` as version ``version`` and commit it.
 
         ``partition_by`` lays the snapshot out in folders by those columns so
         readers filtering on them skip the other folders.  Returns the version.
@@ -124,13 +104,12 @@ class VersionedTable:
         if version is None:
             latest = self.latest_version()
             version = 0 if latest is None else latest + 1
+
         def write(path: str, attempt: str) -> None:
             writer = df.write
             if partition_by:
                 writer = writer.partitionBy(*partition_by)
             writer.parquet(path)
-            for name, rows in (side or {}).items():
-                rows.write.parquet(f"{self.root}/side/{name}/{version}-{attempt}")
 
         return self.commit_with(version, write)
 
