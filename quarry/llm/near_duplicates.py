@@ -136,6 +136,7 @@ def fingerprint_links(distinct: DataFrame) -> DataFrame:
 
     spread_out = distinct.select("bits", "id").mapInArrow(spread, "anchor bigint, bits bigint, id bigint")
     pieces = spread_out.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor", F.ceil(F.col("n") / PIECE).cast("int").alias("pieces"))
+    pieces = stored(pieces, "anchor-sizes")  # dealt out anew for the join, so that Spark can split a very common anchor
     # Every two pieces of an anchor meet in a group of their own.
     own = spread_out.join(pieces, "anchor").withColumn("own", F.pmod(F.hash("bits"), F.col("pieces")))
     others = F.expr("IF(pieces = 1, array(0), filter(sequence(0, pieces - 1), x -> x <> own))")
@@ -162,6 +163,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     distinct = marked.groupBy("bits").agg(F.min("doc_id").alias("id"))
     groups = connected_components(fingerprint_links(distinct.where("id IS NOT NULL")))
     labels = distinct.join(groups, F.col("id") == F.col("node"), "left").select("bits", F.coalesce("component", "id").alias("component_id"))
+    labels = stored(labels, "fingerprint-groups")  # likewise for a very common fingerprint
     return marked.join(labels, "bits").select("doc_id", "bits", "component_id")
 
 

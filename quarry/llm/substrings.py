@@ -101,7 +101,7 @@ def shared_edges(docs: DataFrame, paths: DataFrame) -> DataFrame:
     texts = docs.selectExpr(*_ROW, "text")
     zipped = texts.join(wanted, _same_row(texts, wanted)).select(F.explode(F.arrays_zip("paths", edges_of("text", "paths").alias("edges"))).alias("x"))
     edges = stored(zipped.select("x.paths.anchor", "x.paths.path", F.posexplode("x.edges").alias("nth", "edge")), "graph-edges")
-    shared = edges.groupBy("anchor", "edge").agg(F.count_distinct("path").alias("n")).where("n > 1").select("anchor", "edge")
+    shared = stored(edges.groupBy("anchor", "edge").agg(F.count("*").alias("n")).where("n > 1").select("anchor", "edge"), "graph-shared")
     return edges.join(shared, ["anchor", "edge"]).groupBy("anchor", "path").agg(F.bit_or(F.expr("shiftleft(1, nth)")).alias("mask"))
 
 
@@ -109,12 +109,15 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     """Where edges of ``docs`` occur again: ``_id``, ``_text``, and ``spans`` of first edge and bit mask."""
     paths = stored(document_paths(docs), "graph-paths")
     anchors = paths.groupBy("anchor").agg(F.count("*").alias("n"), F.min("path").alias("low"), F.max("path").alias("high"))
-    repeated = stored(paths.join(anchors.where("n > 1").selectExpr("anchor", "low <> high AS branches"), "anchor"), "graph-repeats")
+    # Stored counts are dealt out anew for the join, which lets Spark split the rows of a very common anchor.
+    anchors = stored(anchors.where("n > 1").selectExpr("anchor", "low <> high AS branches"), "graph-anchors")
+    repeated = stored(paths.join(anchors, "anchor"), "graph-repeats")
     whole = F.expr("shiftleft(1, edges) - 1")
     straight = repeated.where("NOT branches").select("_id", "_text", "first", whole.alias("mask"))
     branching = repeated.where("branches")
     copied = branching.groupBy("anchor", "path").agg(F.count("*").alias("n")).where("n > 1").select("anchor", "path", F.lit(-1).alias("mask"))
     masks = copied.unionByName(shared_edges(docs, branching)).groupBy("anchor", "path").agg(F.bit_or("mask").alias("mask"))
+    masks = stored(masks, "graph-masks")
     apart = branching.join(masks, ["anchor", "path"]).select("_id", "_text", "first", whole.bitwiseAND(F.col("mask")).alias("mask"))
     return straight.unionByName(apart).groupBy("_id", "_text").agg(F.collect_list(F.struct("first", "mask")).alias("spans"))
 
