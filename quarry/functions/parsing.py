@@ -55,7 +55,7 @@ def parse_double(field: Column) -> Column:
 # A token of a whitespace-separated list: a maximal run of non-space, non-tab characters.
 LIST_TOKEN_PATTERN = "[^ \t]+"
 # A token that is a plain non-negative decimal integer.
-DIGITS_PATTERN = "^[0-9]+$"
+DIGITS_PATTERN = r"\A[0-9]+\z"
 
 
 def list_tokens(line: Column) -> Column:
@@ -64,8 +64,8 @@ def list_tokens(line: Column) -> Column:
 
 
 def all_digits(tokens: Column) -> Column:
-    """True when every token consists only of the digits 0-9 (true for ``[]``)."""
-    return F.forall(tokens, lambda t: t.rlike(DIGITS_PATTERN))
+    """True when every token consists only of the digits 0-9 and fits 64 bits (true for ``[]``)."""
+    return F.forall(tokens, lambda t: t.rlike(DIGITS_PATTERN) & t.try_cast("bigint").isNotNull())
 
 
 def int_set(tokens: Column) -> Column:

@@ -7,8 +7,6 @@ from pyspark.sql import functions as F
 
 # A word: a maximal run of ASCII letters, digits, hyphen or apostrophe.
 WORD_PATTERN = "[A-Za-z0-9'-]+"
-# A basket token: a maximal run of characters other than space and tab.
-TOKEN_PATTERN = "[^ \t]+"
 
 
 def tokenize(text: Column, pattern: str = WORD_PATTERN) -> Column:

@@ -8,15 +8,11 @@ stopped run resume from its last completed round.
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.sources.tables import VersionedTable
 
-log = logging.getLogger(__name__)
-
 MISSING = "Missing"
 PAGERANK_STATE_DDL = "id bigint, rank double, delta double, has_out boolean"
 EDGE_SHARES_DDL = "src bigint, dst bigint, share double"
@@ -112,7 +108,7 @@ def pagerank(
     their out-edges, split evenly (or by edge weight when ``weighted``); a
     vertex's new delta is ``(1 - reset)`` times what it receives and is added
     to its rank.  The loop stops after a round in which nothing is sent, or
-    after ``max_iter`` rounds.  With ``tol=None`` and ``max_iter=k`` this is
+    after ``max_iter`` rounds, which is an error if a tolerance was given.  With ``tol=None`` and ``max_iter=k`` this is
     exactly ``k`` synchronous rounds of ``r = reset + (1 - reset) * sum(r/deg)``.
 
     Round ``k`` is committed to ``state_dir`` as version ``k``; calling again
@@ -164,7 +160,7 @@ def pagerank(
         senders = watch.get["senders"]
         k += 1
     if senders and tol is not None:
-        log.warning("pagerank stopped at max_iter=%d before converging", max_iter)
+        raise RuntimeError(f"PageRank did not converge within {max_iter} rounds; call again with a higher max_iter to go on")
     return table.read(schema=PAGERANK_STATE_DDL).select("id", "rank")
 
 

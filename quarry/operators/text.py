@@ -29,21 +29,11 @@ def tokenize_lines(lines: DataFrame, line_id: str = "line_id", text: str = "valu
     )
 
 
-def word_pairs(lines: DataFrame, line_id: str = "line_id", text: str = "value") -> DataFrame:
-    """Occurrences of every pair of adjacent words within a line: ``[first, second, n]``.
-
-    Positions come from ``posexplode``; each occurrence is joined to the one
-    after it on (line, position + 1), an equi-join, so a very long line is
-    spread over tasks like any other rows instead of being held whole by one
-    window partition.
-    """
-    tokens = tokenize_lines(lines, line_id, text)
-    nxt = tokens.select(line_id, (F.col("pos") - 1).alias("pos"), F.col("word").alias("second"))
-    return (
-        tokens.join(nxt, [line_id, "pos"])
-        .groupBy(F.col("word").alias("first"), "second")
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
+def word_pairs(lines: DataFrame, text: str = "value") -> DataFrame:
+    """Occurrences of every pair of adjacent words within a line: ``[first, second, n]``."""
+    words = lines.select(tokenize(F.col(text)).alias("_w")).where(F.size("_w") > 1)
+    pairs = F.arrays_zip(F.expr("slice(_w, 1, size(_w) - 1)").alias("first"), F.expr("slice(_w, 2, size(_w) - 1)").alias("second"))
+    return words.select(F.inline(pairs)).groupBy("first", "second").agg(F.count(F.lit(1)).alias("n"))
 
 
 def word_count(lines: DataFrame, text: str = "value", by: list[str] | None = None) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from quarry.operators import keyed, ranking
 from quarry.session import job_dir, run_dir
 from quarry.sources.sinks import partitioned_text_sink
-from quarry.sources.tables import read_table
+from quarry.sources.tables import input_signature, read_table
 
 SCAN_FAMILY = "cf1"
 SCAN_QUALIFIER = "cq1"
@@ -45,7 +45,7 @@ def keyed_fill_and_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     The table lives in the shared folder under this input's identity, so a
     second run finds it and re-applies the same puts, which changes nothing.
     """
-    store = keyed.CellStore(spark, job_dir(spark, "keyed_table", data_dir))
+    store = keyed.CellStore(spark, job_dir(spark, "keyed_table", input_signature(spark, data_dir, ["cell_puts"])))
     stored = upsert_into(store, _puts(spark, data_dir))
     scanned = keyed.decoded_scan(keyed.column_cells(stored, SCAN_FAMILY, SCAN_QUALIFIER))
     return scanned.select("key", "value").orderBy("key")

@@ -37,7 +37,7 @@ def top_words_job(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     top = text.top_words(counts, k)
     text_sink(top.select("word", "n"), f"{out}/top_words", order_by=None)
     groups = text.same_frequency_words(counts).select("n", "n_words", F.array_join("words", " ").alias("words"))
-    text_sink(groups, f"{out}/same_frequency", order_by=["n"])
+    text_sink(groups, f"{out}/same_frequency", order_by=[F.col("n").desc()])
     return top
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def text_sink(df: DataFrame, path: str, sep: str = "\t", order_by: list[str] | None = None) -> None:
+def text_sink(df: DataFrame, path: str, sep: str = "\t", order_by: list[str | Column] | None = None) -> None:
     """Write one text line per row, columns joined by ``sep``.
 
     With ``order_by`` the output is globally sorted (a range shuffle); files

@@ -23,7 +23,8 @@ class VersionedTable:
     """Snapshots under ``{root}/data``, committed by marker files in ``{root}/commits``.
 
     Every write goes to a fresh attempt folder ``data/{n}-{attempt}`` and is
-    made visible by creating the marker ``commits/{n}.{attempt}``.  A job that
+    made visible by creating the marker ``commits/{n}``, which names the attempt;
+    of two writers of one version the second fails.  A job that
     stops before its marker leaves the previous version in place and its
     unfinished folder unread; nothing is ever overwritten or deleted.  Finding
     the newest version is one directory listing on the file system, with no
@@ -34,6 +35,7 @@ class VersionedTable:
         self.spark = spark
         self.root = root.rstrip("/")
         jvm = spark.sparkContext._jvm
+        self._attempts: dict[int, str] = {}
         self._Path = jvm.org.apache.hadoop.fs.Path
         self._fs = self._Path(self.root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
@@ -46,12 +48,13 @@ class VersionedTable:
         commits = self._Path(self._commits)
         if not self._fs.exists(commits):
             return {}
-        found = {}
         for st in self._fs.listStatus(commits):
-            version, _, attempt = st.getPath().getName().partition(".")
-            if version.isdigit() and attempt and not attempt.endswith("crc"):
-                found[int(version)] = attempt
-        return found
+            name = st.getPath().getName()
+            if name.isdigit() and int(name) not in self._attempts and st.getLen():
+                marker = self._fs.open(st.getPath())
+                self._attempts[int(name)] = marker.readUTF()
+                marker.close()
+        return self._attempts
 
     def _data(self, version: int, attempt: str) -> str:
         return f"{self.root}/data/{version}-{attempt}"
@@ -120,7 +123,9 @@ class VersionedTable:
         """
         attempt = uuid.uuid4().hex[:12]
         write(self._data(version, attempt), attempt)
-        self._fs.create(self._Path(f"{self._commits}/{version}.{attempt}"), False).close()
+        marker = self._fs.create(self._Path(f"{self._commits}/{version}"), False)
+        marker.writeUTF(attempt)
+        marker.close()
         return version
 
     def path(self, version: int | None = None) -> str:

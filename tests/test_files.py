@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from quarry.sources import files
@@ -54,3 +55,19 @@ def test_single_file_sink(spark, small_dir, tmp_path):
     assert spark.read.parquet(out).filter(F.col("src_airport_id").isNull()).count() == df.filter(
         F.col("src_airport_id").isNull()
     ).count()
+
+
+def test_two_writers_cannot_both_commit_one_version(spark, tmp_path):
+    from quarry.sources.tables import VersionedTable
+
+    first, second = (VersionedTable(spark, str(tmp_path / "t")) for _ in range(2))
+    first.commit(spark.range(1), 0)
+    with pytest.raises(Exception, match="(?i)exist"):
+        second.commit(spark.range(2), 0)
+    assert second.read(0).count() == 1
+
+
+def test_state_folder_is_the_configured_one(spark):
+    from quarry.session import shared_dir
+
+    assert shared_dir(spark) == spark.sparkContext.getConf().get("spark.checkpoint.dir")

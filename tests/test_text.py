@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from quarry.operators import text as ops
@@ -65,3 +67,15 @@ def test_heavy_hitters_bounds(spark, mid_dir):
             assert word not in got
     for word, est in got.items():
         assert abs(est - counts[word]) <= 0.001 * n
+
+
+def test_same_count_report_lists_highest_count_first(spark, small_dir):
+    import glob
+
+    from quarry.session import shared_dir
+
+    text.top_words_job(spark, small_dir)
+    folder = max(glob.glob(f"{shared_dir(spark)}/quarry/top_words_job/run-*/same_frequency"), key=os.path.getmtime)
+    lines = [line for part in sorted(glob.glob(f"{folder}/part-*")) for line in open(part, encoding="utf-8")]
+    counts = [int(line.split("\t")[0]) for line in lines]
+    assert counts and counts == sorted(counts, reverse=True)
