@@ -13,7 +13,7 @@ from quarry.session import run_dir
 
 SLICE_BYTES = 2 << 20  # text handled at once in a task; a longer document is handled alone
 _CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-KEPT_WORDS = 1 << 19  # entries a per-process word cache may hold before it starts anew
+KEPT_WORDS = 1 << 18  # entries a per-process word cache may hold before it starts anew
 
 
 def text_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[list[bytes]]:

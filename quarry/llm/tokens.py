@@ -12,7 +12,7 @@ from pyspark.sql import SparkSession
 
 END_ID = 0  # closes every document
 CACHED_CHARS = 64  # longer runs without white space are encoded each time
-CACHED_CHUNKS = 700_000  # in each of a process's two cache generations
+CACHED_CHUNKS = 350_000  # in each of a process's two cache generations
 
 # White space as Unicode defines it, which is what the tokenizer's own splitting pattern uses.
 RARE_SPACES = "\t\v\f\r\x85\xa0" + "".join(map(chr, [0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]))
@@ -47,10 +47,11 @@ class Encoder(dict):
     Special tokens' strings in a text are ordinary text.
     """
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, cached_chunks: int = CACHED_CHUNKS):
         from tokenizers import Tokenizer
 
         super().__init__()
+        self._cached_chunks = cached_chunks
         self._older: dict[str, bytes] = {}
         self._letters = byte_letters()
         self._tokenizer = Tokenizer.from_str(definition)
@@ -84,13 +85,13 @@ class Encoder(dict):
 
     def encode(self, text: str) -> bytes:
         """The text's ids and the end id, as little-endian unsigned 32-bit integers."""
-        if len(self) > CACHED_CHUNKS:
+        if len(self) > self._cached_chunks:
             self._older = dict(self)
             self.clear()
         return b"".join(map(self.__getitem__, self._chunks(text))) + END_ID.to_bytes(4, "little")
 
 
 @functools.lru_cache(maxsize=1)
-def encoder(definition: str) -> Encoder:
+def encoder(definition: str, cached_chunks: int = CACHED_CHUNKS) -> Encoder:
     """One encoder per process, kept between tasks."""
-    return Encoder(definition)
+    return Encoder(definition, cached_chunks)

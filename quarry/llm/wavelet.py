@@ -144,7 +144,7 @@ def write_shards(docs: DataFrame, tokenizer: Broadcast, shard_tokens: int = SHAR
     """
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(tokenizer.value).encode
+        encode = encoder(tokenizer.value, cached_chunks=700_000).encode
         shard = TaskContext.get().partitionId() << 32
         doc_ids, held, size = [], [], 0
 
