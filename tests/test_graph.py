@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from quarry.operators import graph as graph_ops
 from quarry.plans import graph
+from quarry.sources.tables import VersionedTable
 from tests.conftest import assert_same_rows, duck_rows
 
 CASES = [
@@ -82,8 +83,9 @@ def test_pagerank_resumes_from_stored_rounds(spark, tmp_path):
     )
     ids = spark.createDataFrame([(i,) for i in range(1, 6)], "id bigint")
     state = str(tmp_path / "pr")
-    first = graph_ops.pagerank(spark, ids, edges, state, tol=1e-4, max_iter=3)
-    assert first.count() == 5
+    with pytest.raises(RuntimeError, match="did not converge within 3 rounds"):
+        graph_ops.pagerank(spark, ids, edges, state, tol=1e-4, max_iter=3)
+    assert VersionedTable(spark, f"{state}/rounds").latest_version() == 3
     resumed = {r.id: r.rank for r in graph_ops.pagerank(spark, ids, edges, state, tol=1e-4).collect()}
     fresh = {r.id: r.rank for r in graph_ops.pagerank(spark, ids, edges, str(tmp_path / "pr2"), tol=1e-4).collect()}
     expected = _delta_pagerank([1, 2, 3, 4, 5], [tuple(r) for r in edges.collect()], 1e-4)
