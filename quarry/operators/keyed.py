@@ -11,7 +11,7 @@ shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.binary import be_int32
@@ -65,7 +65,7 @@ class CellStore:
     def read(self) -> DataFrame:
         base_version = self.bases.latest_version()
         base = self.bases.read(base_version, schema=CELL_DDL).select(*CELL_COLUMNS)
-        later = self.parts.read_all(CELL_DDL, after=base_version).select(*CELL_COLUMNS)
+        later = self.parts.read_all(CELL_DDL, after=base_version, partitioned=True).select(*CELL_COLUMNS)
         return latest_cells(base.unionByName(later))
 
     def put(self, puts: DataFrame) -> None:
@@ -83,6 +83,29 @@ class CellStore:
             self._store(self.bases, self.read(), version)
 
 
+def changed_cells(puts: DataFrame, since: Column) -> DataFrame:
+    """Cells that are new, or hold other bytes, compared with the table as it stood at ``since``.
+
+    The winning put before ``since`` and the winning put of all come from one
+    aggregate, so the writes are shuffled once, after a partial reduction.
+    """
+    order = F.struct("write_ts", "seq")
+    return (
+        puts.groupBy(*CELL)
+        .agg(
+            F.max_by(F.struct("value"), F.when(F.col("write_ts") < since, order)).alias("_old"),
+            F.max_by(F.struct("value"), order).alias("_new"),
+        )
+        .filter(F.col("_old").isNull() | ~F.col("_old.value").eqNullSafe(F.col("_new.value")))
+        .select(
+            *CELL,
+            F.when(F.col("_old").isNull(), F.lit("added")).otherwise(F.lit("changed")).alias("change"),
+            F.col("_old.value").alias("old_value"),
+            F.col("_new.value").alias("new_value"),
+        )
+    )
+
+
 def column_cells(cells: DataFrame, family: str | None = None, qualifier: str | None = None) -> DataFrame:
     """Cells of one family and/or qualifier, matched exactly."""
     out = cells

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.functions.text import WORD_PATTERN, strip_whitespace, tokenize
-from quarry.operators.ranking import top_k
+from quarry.operators.ranking import top_k, top_k_per_group
 
 
 def words(lines: DataFrame, text: str = "value", keep: list[str] | None = None, pattern: str = WORD_PATTERN) -> DataFrame:
@@ -79,6 +79,20 @@ def same_frequency_words(counts: DataFrame) -> DataFrame:
     return grouped.filter(F.col("n_words") >= 2)
 
 
+def characteristic_words(lines: DataFrame, by: str, k: int = 10, text: str = "value") -> DataFrame:
+    """The ``k`` words of each ``by`` group with the highest ``n * ln((D + 1) / (df + 1))``.
+
+    ``n`` counts a word in the group, ``df`` the groups that hold it and ``D`` all
+    groups.  Scores are ordered by their logarithm to nine decimals, so those that
+    differ by rounding alone tie, and the word decides.
+    """
+    counts = word_count(lines, text, by=[by])
+    spread = counts.groupBy("word").agg(F.count(F.lit(1)).alias("df"))
+    groups = lines.agg(F.count_distinct(by)).scalar()
+    scored = counts.join(spread, "word").withColumn("score", F.col("n") * F.ln((groups + 1) / (F.col("df") + 1)))
+    return top_k_per_group(scored, [by], [F.round(F.ln("score"), 9).desc_nulls_last(), F.col("word").asc()], k)
+
+
 def repeated_lines(lines: DataFrame, text: str = "value", line_id: str = "line_id") -> DataFrame:
     """Stripped, non-empty texts occurring on two or more lines, with count and first id."""
     stripped = lines.select(strip_whitespace(F.col(text)).alias("text"), F.col(line_id))

@@ -12,9 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.operators import graph, ranking
+from quarry.operators import graph, ranking, reach
 from quarry.session import job_dir, run_dir
-from quarry.sources.sinks import quarantine_sink, single_file_sink
+from quarry.sources.sinks import checked_sink, single_file_sink
 from quarry.sources.tables import input_signature, read_table
 
 TOP_COUNTRIES = ["China", "United States"]
@@ -136,6 +136,29 @@ def pagerank_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     return per_country.withColumn("share", F.col("rank_sum") / F.lit(float(total)))
 
 
+def fewest_flights_from_airport(spark: SparkSession, data_dir: str, start_name: str = LOOKUP_NAME) -> DataFrame:
+    """The fewest flights from the named airport to every vertex; null where none lead there.
+
+    The listed airport of exactly that name with the lowest id is the start;
+    without one there are no rows.
+    """
+    vertices = _vertices(spark, data_dir).select("id")
+    start = _listed(spark, data_dir).filter(F.col("name") == start_name).agg(F.min("id")).first()[0]
+    if start is None:
+        return vertices.select("id", F.lit(None).cast("int").alias("flights")).limit(0)
+    state = job_dir(spark, "fewest_flights", input_signature(spark, data_dir, ["routes"]), start)
+    reached = reach.fewest_hops(spark, _edges(spark, data_dir), start, state)
+    return vertices.join(reached, "id", "left").select("id", F.col("hops").alias("flights"))
+
+
+def airport_round_trip_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of airports that can all be flown to from one another and back, with their size."""
+    state = job_dir(spark, "round_trip_groups", input_signature(spark, data_dir, ["airports", "routes"]))
+    groups = reach.mutual_groups(spark, _vertices(spark, data_dir), _edges(spark, data_dir), state)
+    sizes = groups.groupBy("group_id").agg(F.count(F.lit(1)).alias("n_airports"))
+    return groups.join(sizes, "group_id").select("id", "group_id", "n_airports")
+
+
 def airport_graph_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole graph job: rank, report leaderboards and the lookup, write common successors.
 
@@ -260,8 +283,8 @@ def route_validation(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumn("status", status)
         .select(*routes.columns, "status")
     )
-    quarantine_sink(classified.filter(F.col("status") != "ok"), run_dir(spark, "route_quarantine"))
-    return classified.groupBy("status").agg(F.count(F.lit(1)).alias("n"))
+    statuses = checked_sink(classified, F.col("status") != "ok", ["status"], run_dir(spark, "route_quarantine"))
+    return statuses.groupBy("status").agg(F.count(F.lit(1)).alias("n"))
 
 
 def distinct_destinations_approx(spark: SparkSession, data_dir: str, lg_k: int = 14) -> DataFrame:
@@ -342,6 +365,16 @@ SELECT coalesce(l.country, 'Missing') AS country, count(*)::BIGINT AS n_edges,
 FROM edges e LEFT JOIN edges r ON r.src = e.dst AND r.dst = e.src LEFT JOIN listed l ON l.id = e.src
 GROUP BY 1"""
 
+FEWEST_FLIGHTS_SQL = f"""WITH RECURSIVE {EDGES_CTE},
+ends AS (SELECT src AS id FROM edges UNION SELECT dst FROM edges UNION SELECT id FROM listed),
+start AS (SELECT min(id) AS id FROM listed WHERE name = '{LOOKUP_NAME}'),
+walk(id, flights) AS (
+  SELECT id, 0 FROM start WHERE id IS NOT NULL
+  UNION SELECT e.dst, w.flights + 1 FROM walk w JOIN edges e ON e.src = w.id WHERE w.flights < 30
+),
+best AS (SELECT id, min(flights)::INTEGER AS flights FROM walk GROUP BY id)
+SELECT ends.id, best.flights FROM ends LEFT JOIN best USING (id) WHERE (SELECT id FROM start) IS NOT NULL"""
+
 ROUTE_VALIDATION_SQL = f"""WITH {EDGES_CTE}
 SELECT CASE WHEN src_airport_id IS NULL OR dst_airport_id IS NULL THEN 'null_endpoint'
             WHEN src_airport_id NOT IN (SELECT id FROM listed) OR dst_airport_id NOT IN (SELECT id FROM listed)

@@ -84,6 +84,11 @@ def keyed_merge_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     return upsert_into(store, puts.filter(~first))
 
 
+def keyed_table_changes(spark: SparkSession, data_dir: str, since: str = SECOND_BATCH_START) -> DataFrame:
+    """Cells added to the keyed table, or given another value, by the writes from ``since`` on."""
+    return keyed.changed_cells(_puts(spark, data_dir), F.lit(since).cast("timestamp_ntz"))
+
+
 def cell_write_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct writes and first and last write time of every cell."""
     return keyed.write_statistics(_puts(spark, data_dir))
@@ -115,6 +120,17 @@ def _int32_sql(expr: str) -> str:
 
 LATEST_CELLS_SQL = f"WITH {LATEST_CELLS_CTE} SELECT * FROM latest"
 
+TABLE_CHANGES_SQL = f"""WITH {LATEST_CELLS_CTE},
+earlier AS (
+  SELECT row_key, family, qualifier, value FROM (
+    SELECT *, row_number() OVER (PARTITION BY row_key, family, qualifier ORDER BY write_ts DESC, seq DESC) AS r
+    FROM cell_puts WHERE write_ts < TIMESTAMP '{SECOND_BATCH_START}') WHERE r = 1
+)
+SELECT l.row_key, l.family, l.qualifier, CASE WHEN e.row_key IS NULL THEN 'added' ELSE 'changed' END AS change,
+       e.value AS old_value, l.value AS new_value
+FROM latest l LEFT JOIN earlier e USING (row_key, family, qualifier)
+WHERE e.row_key IS NULL OR e.value IS DISTINCT FROM l.value"""
+
 SCAN_CF1_CQ1_SQL = f"""WITH {LATEST_CELLS_CTE}
 SELECT {_int32_sql('row_key')} AS key, {_int32_sql('value')} AS value FROM latest
 WHERE family = 'cf1' AND qualifier = 'cq1'"""

@@ -61,6 +61,12 @@ def word_count_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
     return text.word_count(_lines(spark, data_dir), by=["source"])
 
 
+def source_keywords(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` words most characteristic of each source: frequent in it, found in few others."""
+    top = text.characteristic_words(_lines(spark, data_dir), "source", k)
+    return top.select("source", "pos", "word", "n", "df", "score")
+
+
 def word_pair_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Occurrences of every pair of adjacent words within a line of the corpus."""
     return text.word_pairs(_lines(spark, data_dir))
@@ -94,6 +100,15 @@ SELECT word, count(*)::BIGINT AS n FROM words GROUP BY word"""
 WORD_COUNT_BY_SOURCE_SQL = f"""WITH {WORDS_CTE}
 SELECT source, word, count(*)::BIGINT AS n FROM words GROUP BY source, word"""
 
+SOURCE_KEYWORDS_SQL = f"""WITH {WORDS_CTE},
+c AS (SELECT source, word, count(*)::BIGINT AS n FROM words GROUP BY source, word),
+d AS (SELECT word, count(*)::BIGINT AS df FROM c GROUP BY word),
+s AS (SELECT source, word, n, df, n * ln(((SELECT count(DISTINCT source) FROM corpus_lines) + 1) / (df + 1)) AS score
+      FROM c JOIN d USING (word)),
+o AS (SELECT *, row_number() OVER (PARTITION BY source
+        ORDER BY CASE WHEN score > 0 THEN round(ln(score), 9) END DESC NULLS LAST, word) AS pos FROM s)
+SELECT source, pos::INTEGER AS pos, word, n, df, score FROM o WHERE pos <= 10"""
+
 TOP_WORDS_SQL = f"""WITH {WORDS_CTE}, c AS (SELECT word, count(*)::BIGINT AS n FROM words GROUP BY word)
 SELECT (row_number() OVER (ORDER BY n DESC, word))::INTEGER AS pos, word, n
 FROM c ORDER BY n DESC, word LIMIT 10"""

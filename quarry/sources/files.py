@@ -13,20 +13,31 @@ NULL_SENTINEL = "\\N"
 
 
 def read_declared_csv(
-    spark: SparkSession, path: str, schema: str, null_value: str = NULL_SENTINEL, sep: str = ","
+    spark: SparkSession,
+    path: str,
+    schema: str,
+    null_value: str = NULL_SENTINEL,
+    sep: str = ",",
+    escape: str = "\\",
+    multi_line: bool = False,
 ) -> DataFrame:
     """Headerless delimited files with declared column types.
 
     Fields equal to ``null_value`` and fields that do not parse as their
     declared type are null; the row is kept.  Strings keep their spaces.
+    ``escape`` precedes a quote inside quoted text.  With ``multi_line`` quoted
+    text may hold line breaks; each file is then read by one task, so deliver
+    large data as many files.
     """
+    reader = spark.read.option("multiLine", "true").option("lineSep", "\n") if multi_line else spark.read
     return (
-        spark.read.schema(schema)
+        reader.schema(schema)
         .option("header", "false")
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
         .option("sep", sep)
         .option("nullValue", null_value)
+        .option("escape", escape)
         .option("mode", "PERMISSIVE")
         .csv(path)
     )

@@ -19,6 +19,19 @@ def text_sink(df: DataFrame, path: str, sep: str = "\t", order_by: list[str | Co
     out.select(F.concat_ws(sep, *cols).alias("value")).write.text(path)
 
 
+def delimited_sink(df: DataFrame, path: str, null_value: str = "\\N") -> None:
+    """Write headerless comma-separated files: every value quoted, quotes doubled, ``null_value`` for null."""
+    (
+        df.write.option("quoteAll", "true")
+        .option("escape", '"')
+        .option("nullValue", null_value)
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
+        .option("lineSep", "\n")
+        .csv(path)
+    )
+
+
 def single_file_sink(df: DataFrame, path: str, fmt: str = "parquet", **options: str) -> None:
     """Write a result as exactly one file.
 
@@ -51,6 +64,18 @@ def partitioned_text_sink(df: DataFrame, key: str, path: str, n: int = 2, sep: s
     )
 
 
+def checked_sink(checked: DataFrame, rejected: Column, keep: list[str], path: str) -> DataFrame:
+    """Store checked rows in one pass and return their ``keep`` columns.
+
+    Rejected rows are stored whole, under ``rejected=true``; of the others only
+    the ``keep`` columns are written.
+    """
+    rows = checked.withColumn("rejected", rejected)
+    slim = [F.col(c) if c in keep else F.when(F.col("rejected"), F.col(c)).alias(c) for c in checked.columns]
+    rows.select(*slim, "rejected").write.partitionBy("rejected").parquet(path)
+    return checked.sparkSession.read.schema(checked.schema).parquet(path).select(*keep)
+
+
 def quarantine_sink(rejected: DataFrame, path: str) -> None:
     """Store rejected input rows, unchanged, with their reason, as Parquet."""
     rejected.write.parquet(path)

@@ -70,13 +70,18 @@ class VersionedTable:
     def has_version(self, version: int) -> bool:
         return version in self._markers()
 
-    def read_all(self, schema: str, after: int | None = None) -> DataFrame:
-        """Rows of every committed version (above ``after``) together, for change logs."""
+    def read_all(self, schema: str, after: int | None = None, partitioned: bool = False) -> DataFrame:
+        """Rows of every committed version (above ``after``) together, for change logs.
+
+        They are read in one scan, however many versions there are, unless each
+        is ``partitioned`` into folders of its own.
+        """
         markers = self._markers()
         paths = [self._data(v, a) for v, a in sorted(markers.items()) if after is None or v > after]
         if not paths:
             return self.spark.createDataFrame([], schema)
-        # One scan per version: each may hold its own partition folders.
+        if not partitioned:
+            return self.spark.read.schema(schema).parquet(*paths)
         return reduce(DataFrame.unionByName, [self.spark.read.schema(schema).parquet(p) for p in paths])
 
     def read(self, version: int | None = None, schema: str | None = None) -> DataFrame:

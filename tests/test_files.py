@@ -71,3 +71,50 @@ def test_state_folder_is_the_configured_one(spark):
     from quarry.session import shared_dir
 
     assert shared_dir(spark) == spark.sparkContext.getConf().get("spark.checkpoint.dir")
+
+
+def test_flight_files_keep_every_value(spark, odd_dir, tmp_path):
+    from quarry.plans import flights
+    from quarry.sources.sinks import delimited_sink
+
+    airports = spark.read.parquet(f"{odd_dir}/airports.parquet")
+    # Made-up texts that are hard to write in a delimited file.
+    texts = ["a,b", 'say "hi"', '"', '""', "back\\slash", "end\\", '\\"', "two\nlines", "cr\r\nlf", "\r", "  spaces  ", "\ttab\t", "", None, "Zürich 東京", "\\n", "#x", "'"]
+    row = airports.filter("iata IS NOT NULL").first().asDict()
+    hard = spark.createDataFrame([tuple((row | {"name": t or "", "iata": t, "source": t, "airport_id": i}).values()) for i, t in enumerate(texts)], airports.schema)
+    rows = airports.unionByName(hard)
+    routes = spark.read.parquet(f"{odd_dir}/routes.parquet")
+    delimited_sink(rows.repartition(3), str(tmp_path / "a"))
+    delimited_sink(routes.select(*[c.split()[0] for c in flights.ROUTES_DDL.split(", ")]), str(tmp_path / "r"))
+    back = flights.load_flight_files(spark, str(tmp_path / "a"), str(tmp_path / "r"), target=str(tmp_path / "t"))
+    assert back.columns == airports.columns
+    assert_same_rows(back.collect(), rows.collect())
+    loaded = spark.read.parquet(str(tmp_path / "t" / "routes.parquet"))
+    assert_same_rows(loaded.select(*routes.columns).collect(), routes.collect())
+    assert dict(loaded.dtypes) == dict(routes.dtypes)
+
+
+def _newest_quarantine(spark, job):
+    from pathlib import Path
+
+    from quarry.session import shared_dir
+
+    runs = Path(shared_dir(spark), "quarry", job).glob("run-*")
+    return spark.read.parquet(str(max(runs, key=lambda p: p.stat().st_mtime) / "rejected=true"))
+
+
+def test_quarantines_hold_the_rejected_rows_whole(spark, odd_dir):
+    from quarry.plans import graph, images
+
+    graph.route_validation(spark, odd_dir)
+    routes = spark.read.parquet(f"{odd_dir}/routes.parquet")
+    listed = {r.airport_id for r in spark.read.parquet(f"{odd_dir}/airports.parquet").collect()}
+    bad = [r for r in routes.collect() if r.src_airport_id not in listed or r.dst_airport_id not in listed]
+    assert bad
+    assert_same_rows(_newest_quarantine(spark, "route_quarantine").select(*routes.columns).collect(), bad)
+
+    failed = {r.image_id for r in images.image_table_validate(spark, odd_dir).filter("NOT ok").collect()}
+    pictures = spark.read.parquet(f"{odd_dir}/digit_images.parquet").dropDuplicates(["image_id"])
+    stored = _newest_quarantine(spark, "image_quarantine").select("image_id", "pixels")
+    assert failed
+    assert_same_rows(stored.collect(), [r for r in pictures.select("image_id", "pixels").collect() if r.image_id in failed])

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quarry.operators import graph as graph_ops
+from quarry.operators import reach
 from quarry.plans import graph
 from quarry.sources.tables import VersionedTable
 from tests.conftest import assert_same_rows, duck_rows
@@ -23,6 +24,7 @@ CASES = [
     (graph.airport_degrees, graph.AIRPORT_DEGREES_SQL),
     (graph.route_reciprocity, graph.ROUTE_RECIPROCITY_SQL),
     (graph.airport_graph_job, graph.COMMON_NEIGHBORS_SQL),
+    (graph.fewest_flights_from_airport, graph.FEWEST_FLIGHTS_SQL),
     (graph.airport_pagerank_ten_rounds, graph.PAGERANK_TEN_ROUNDS_SQL),
 ]
 
@@ -162,3 +164,42 @@ def test_pagerank_by_country_sums(spark, small_dir):
         assert got[country].n_airports == n
         assert got[country].rank_sum == pytest.approx(s, rel=1e-9)
         assert got[country].share == pytest.approx(s / total, rel=1e-9)
+
+
+def _reachable(start, successors):
+    seen, todo = {start}, [start]
+    while todo:
+        for nxt in successors.get(todo.pop(), ()):
+            if nxt not in seen:
+                seen.add(nxt)
+                todo.append(nxt)
+    return seen
+
+
+@pytest.mark.parametrize("seed", [1, 2])
+def test_mutual_groups_match_brute_force(spark, tmp_path, seed):
+    # Made-up sparse graph: cycles, chains, self-loops and vertices without edges.
+    rng = np.random.default_rng(seed)
+    pairs = {(int(a), int(b)) for a, b in rng.integers(0, 40, size=(55, 2))}
+    edges = spark.createDataFrame([(a, b, 1) for a, b in pairs], "src bigint, dst bigint, weight bigint")
+    got = {r.id: r.group_id for r in reach.mutual_groups(spark, spark.range(45), edges, str(tmp_path / "g")).collect()}
+    successors = {}
+    for a, b in pairs:
+        successors.setdefault(a, set()).add(b)
+    seen = {v: _reachable(v, successors) for v in range(45)}
+    assert got == {v: min(u for u in seen[v] if v in seen[u]) for v in range(45)}
+
+
+def test_round_trip_groups_cover_every_airport(spark, small_dir):
+    rows = graph.airport_round_trip_groups(spark, small_dir).collect()
+    edges = [(r.src, r.dst) for r in graph.route_edges(spark, small_dir).collect()]
+    assert sorted(r.id for r in rows) == sorted(r.id for r in graph.airport_vertices(spark, small_dir).collect())
+    group = {r.id: r.group_id for r in rows}
+    successors, before = {}, {}
+    for a, b in edges:
+        successors.setdefault(a, set()).add(b)
+        before.setdefault(b, set()).add(a)
+    for lowest in set(group.values()):
+        members = {v for v, g in group.items() if g == lowest}
+        assert members == _reachable(lowest, successors) & _reachable(lowest, before) and min(members) == lowest
+    assert all(r.n_airports == sum(1 for g in group.values() if g == r.group_id) for r in rows)

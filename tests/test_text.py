@@ -19,6 +19,7 @@ CASES = [
     (text.tokenize_lines, text.TOKENIZE_LINES_SQL),
     (text.repeated_lines, text.REPEATED_LINES_SQL),
     (text.word_pair_count, text.WORD_PAIR_COUNT_SQL),
+    (text.source_keywords, text.SOURCE_KEYWORDS_SQL),
 ]
 
 
