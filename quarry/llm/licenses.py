@@ -1,15 +1,19 @@
 """Finding licence notices in documents by conditional compression.
 
 A block of text that repeats a licence's wording compresses much better when
-the licence is known.  Each candidate block is compressed alone and with every
-template as a raw zstandard dictionary; the template that saves most is then
-confirmed by comparing the wording itself.
+the licence is known.  Candidate blocks are runs of words about as long as a
+notice, wherever one of the notice's longer words stands; line breaks, comment
+marks, punctuation and letter case do not matter.  A block counts if its wording
+is close to the notice's and the notice as a raw zstandard dictionary saves enough.
 """
 
 from __future__ import annotations
 
+import re
+from collections import defaultdict
+from dataclasses import dataclass
 from difflib import SequenceMatcher
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import pyarrow as pa
 import zstandard
@@ -32,58 +36,135 @@ NOTICES = [
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
 ]
-CUES = (b"licens", b"licenc", b"permission", b"free software", b"redistribution")
+CUES = (b"licens", b"permission", b"free software", b"redistribution")
 MIN_SAVING = 0.25
 MAX_DIFFERENCE = 0.1  # of a notice's words
+ANCHOR_CHARS = 7  # words from this length on show where a notice may stand
+
+# A run of letters, or a number without its closing ".0"; "v3" is two words, and so is "GPLv3" before its "3".
+_WORD = re.compile(rb"([a-z\x80-\xff]+?(?=v?[0-9])|[a-z\x80-\xff]+|[0-9]+(?:\.[1-9][0-9]*)*)(?:\.0+(?![0-9]))*")
 
 FOUND = pa.struct([("license", pa.string()), ("line", pa.int64()), ("saving", pa.float64()), ("differences", pa.list_(pa.string()))])
 FOUND_TYPE = "array<struct<license: string, line: bigint, saving: double, differences: array<string>>>"
 
 
+def _lowered(text: bytes) -> bytes:
+    return text.lower().replace(b"licenc", b"licens")
+
+
+@dataclass(frozen=True)
+class Notice:
+    """A customary notice of a licence and what it takes to recognise it."""
+
+    license: str
+    text: str
+
+    @cached_property
+    def words(self) -> list[bytes]:
+        return _WORD.findall(_lowered(self.text.encode()))
+
+    @cached_property
+    def known(self) -> frozenset[bytes]:
+        return frozenset(self.words)
+
+    @cached_property
+    def anchors(self) -> list[tuple[bytes, int]]:
+        return [(word, at) for at, word in enumerate(self.words) if len(word) >= ANCHOR_CHARS]
+
+    @cached_property
+    def allowed(self) -> int:
+        """How many words may differ."""
+        return int(MAX_DIFFERENCE * len(self.words))
+
+    @cached_property
+    def compressor(self) -> zstandard.ZstdCompressor:
+        known = zstandard.ZstdCompressionDict(b" ".join(self.words), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+        return zstandard.ZstdCompressor(dict_data=known, **PLAIN)
+
+    def confirms(self, differences: list[str]) -> bool:
+        return len(differences) <= self.allowed
+
+
+PLAIN = {"write_content_size": False, "level": 19}
+
+
 @lru_cache(maxsize=1)
-def _compressors() -> tuple[zstandard.ZstdCompressor, list[zstandard.ZstdCompressor]]:
-    plain = {"write_content_size": False, "level": 19}
-    known = [zstandard.ZstdCompressionDict(notice.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT) for _, notice in NOTICES]
-    return zstandard.ZstdCompressor(**plain), [zstandard.ZstdCompressor(dict_data=notice, **plain) for notice in known]
-
-
-def wording_differences(block: str, notice: str) -> list[str]:
-    """Words of a notice that a block lacks (``-word``), and words the block has between the others (``+word``)."""
-    ours, theirs = block.lower().split(), notice.lower().split()
-    steps = SequenceMatcher(None, ours, theirs, autojunk=False).get_opcodes()
-    changes = [step for step in steps if step[0] != "equal"]
-    inner = [step for step in changes if step[3] < step[4] or 0 < step[1] and step[2] < len(ours)]
-    return [f"-{word}" for _, _, _, a, b in inner for word in theirs[a:b]] + [f"+{word}" for _, a, b, _, _ in inner if 0 < a and b < len(ours) for word in ours[a:b]]
-
-
-def license_of(block: bytes) -> tuple[str, float, list[str]] | None:
-    """Licence, share of the compressed size saved, and wording differences; None if no notice is confirmed."""
-    alone, knowing = _compressors()
-    size = len(alone.compress(block))
-    savings = sorted(((1 - len(one.compress(block)) / size, -i) for i, one in enumerate(knowing)), reverse=True)
-    for saving, i in savings:
-        if saving < MIN_SAVING:
-            return None
-        name, notice = NOTICES[-i]
-        differences = wording_differences(block.decode(errors="replace"), notice)
-        if len(differences) <= MAX_DIFFERENCE * len(notice.split()):
-            return name, saving, differences
-    return None
+def _notices() -> tuple[zstandard.ZstdCompressor, list[Notice], frozenset[bytes]]:
+    """A compressor that knows nothing, the notices, and all words that anchor one."""
+    notices = [Notice(*notice) for notice in NOTICES]
+    return zstandard.ZstdCompressor(**PLAIN), notices, frozenset(word for notice in notices for word, _ in notice.anchors)
+
+
+def compare_wording(words: list[bytes], notice: list[bytes]) -> tuple[int, int, list[str]]:
+    """Where in ``words`` a notice stands, the words of it that are lacking (``-word``), and those put between (``+word``)."""
+    steps = SequenceMatcher(None, words, notice, autojunk=False)
+    same = [block for block in steps.get_matching_blocks() if block.size]
+    # A few equal words further away from the rest than they are many do not belong to the notice.
+    while len(same) > 1 and same[1].a - same[0].a - same[0].size > same[0].size:
+        del same[0]
+    while len(same) > 1 and same[-1].a - same[-2].a - same[-2].size > same[-1].size:
+        del same[-1]
+    if not same:
+        return 0, 0, [f"-{word.decode(errors='replace')}" for word in notice]
+    differences, a, b = [], same[0].a, 0
+    for block in [*same, None]:
+        next_a, next_b = (block.a, block.b) if block else (a, len(notice))
+        differences += [f"-{word.decode(errors='replace')}" for word in notice[b:next_b]] + [f"+{word.decode(errors='replace')}" for word in words[a:next_a]]
+        if block:
+            a, b = block.a + block.size, block.b + block.size
+    return same[0].a, a, differences
+
+
+def _places(words: list[bytes], notice: Notice, anchors: dict[bytes, list[int]], alone: zstandard.ZstdCompressor) -> list[tuple]:
+    """First and last word, saving and wording differences of every place where a notice is confirmed."""
+    found, done, room = [], 0, notice.allowed + 1
+    for start in sorted({at - offset for word, offset in notice.anchors for at in anchors.get(word, ())}):
+        first = max(done, start - room)
+        block = words[first : max(first, start + len(notice.words) + room)]
+        if len(notice.known.difference(block)) > notice.allowed:
+            continue
+        a, b, differences = compare_wording(block, notice.words)
+        if notice.confirms(differences):
+            # The block may have begun early and cut the notice's end off.
+            first += a
+            block = words[first : first + len(notice.words) + room]
+            a, b, differences = compare_wording(block, notice.words)
+            text = b" ".join(block[a:b])
+            saving = 1 - len(notice.compressor.compress(text)) / len(alone.compress(text))
+            if saving >= MIN_SAVING:
+                done = first + b
+                found.append((first + a, done, saving, differences))
+    return found
 
 
 def notices_in(text: bytes) -> list[dict]:
-    """Confirmed notices of a text, by line; only lines with a cue word are tried."""
-    if not any(cue in (lowered := text.lower()) for cue in CUES):
+    """Confirmed notices of a text, by the line on which they begin; of overlapping ones, the longest."""
+    lowered = _lowered(text)
+    if not any(cue in lowered for cue in CUES):
         return []
-    found = []
-    for number, (line, low) in enumerate(zip(text.split(b"\n"), lowered.split(b"\n"))):
-        if any(cue in low for cue in CUES) and (match := license_of(line)):
-            found.append(dict(zip(FOUND.names, (match[0], number, *match[1:]))))
+    alone, notices, anchor_words = _notices()
+    spots = [(match[1], match.start()) for match in _WORD.finditer(lowered)]
+    words = [word for word, _ in spots]
+    anchors = defaultdict(list)
+    for at, word in enumerate(words):
+        if word in anchor_words:
+            anchors[word].append(at)
+    places = [(a, b, notice.license, saving, differences) for notice in notices for a, b, saving, differences in _places(words, notice, anchors, alone)]
+    kept: list[tuple] = []
+    for place in sorted(places, key=lambda place: place[:2]):
+        if not kept or place[0] >= kept[-1][1]:
+            kept.append(place)
+        elif (place[1] - place[0], place[3]) > (kept[-1][1] - kept[-1][0], kept[-1][3]):
+            kept[-1] = place
+    found, line, read = [], 0, 0
+    for a, _, name, saving, differences in kept:
+        line, read = line + lowered.count(b"\n", read, spots[a][1]), spots[a][1]
+        found.append(dict(zip(FOUND.names, (name, line, saving, differences))))
     return found
 
 
 def scan_licenses(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and ``notices`` (licence, line number, saving, wording differences) of every document.
+    """``doc_id`` and ``notices`` (licence, number of its first line, saving, wording differences) of every document.
 
     Documents without a notice, null and empty texts have an empty list.
     Repeated rows are scanned each time; only ``doc_id`` and ``text`` are read.

@@ -161,6 +161,26 @@ def test_licence_notices(docs):
     assert all(row.notices == [] for row in licenses.scan_licenses(docs).collect())
 
 
+def test_licence_notices_inside_long_lines_and_over_several():
+    # Made-up prose around customary notices.
+    prose = " ".join(RNG.choices(WORDS, k=100))
+    inside = f"{prose}\n{prose} Released under the MIT License. {prose}".encode()
+    assert [(n["license"], n["line"]) for n in licenses.notices_in(inside)] == [("MIT", 1)]
+    header = b"""#!/bin/sh
+# Copyright (c) 2020 Somebody
+#
+# Permission is hereby granted, free of charge, to any person obtaining
+# a copy of this software and associated documentation files (the
+# "Software"), to deal in the Software without restriction.
+"""
+    apache = b"""/*
+ * Licensed under the Apache License, Version 2.0 (the "License");
+ * you may not use this file except in compliance with the License.
+ */"""
+    found = licenses.notices_in(header + apache)
+    assert [(n["license"], n["line"], n["differences"]) for n in found] == [("MIT", 3, []), ("Apache-2.0", 7, [])]
+
+
 def test_url_rules(spark):
     known = ["http://a.net/x", "https://B.Example.NET/en/1?q#f", "http://example.com/de/a", "http://example.com/dex", "http://x.org/fr/", "no url", None, "http://b.net", "http://notexample.com/de/"]
     rows = [(i, url) for i, url in enumerate(known + [f"http://h{i}.example.org/{i % 7}/p" for i in range(500)])]
