@@ -5,6 +5,8 @@ the licence is known.  Candidate blocks are runs of words about as long as a
 notice, wherever one of the notice's longer words stands; line breaks, comment
 marks, punctuation and letter case do not matter.  A block counts if its wording
 is close to the notice's and the notice as a raw zstandard dictionary saves enough.
+Short notices must name the licence and its version but may word the rest
+otherwise; a few words hardly compress, so their saving is only reported.
 """
 
 from __future__ import annotations
@@ -23,22 +25,73 @@ from pyspark.sql import functions as F
 from quarry.llm.texts import text_slices
 from quarry.sources.tables import read_table
 
-# Customary notices, by SPDX identifier.
+# The GNU licences: short name, the word before "General Public License", and version.
+_GNU = [("GPL", "", "3.0"), ("GPL", "", "2.0"), ("LGPL", "Lesser ", "3.0"), ("LGPL", "Lesser ", "2.1"), ("LGPL", "Library ", "2.0"), ("AGPL", "Affero ", "3.0")]
+# Names of licences in short notices, by SPDX identifier; words in brackets may be missing.
+NAMES = [
+    ("MIT", "MIT License"),
+    ("Apache-2.0", "Apache [License] [Version] 2.0"),
+    *(
+        (f"{short}-{version}", f"[GNU] {name}{version}")
+        for short, kind, version in _GNU
+        for name in (f"{kind}General Public [License] [version] ", f"{short} [version] ", f"{short} [v]")
+    ),
+    ("BSD-3-Clause", "BSD 3 Clause [License]"),
+    ("BSD-3-Clause", "3 Clause BSD [License]"),
+    ("BSD-2-Clause", "BSD 2 Clause [License]"),
+    ("BSD-2-Clause", "2 Clause BSD [License]"),
+    *((f"CC-{short}-4.0", f"CC {short} 4.0") for short in ("BY", "BY-NC", "BY-SA")),
+    ("CC-BY-4.0", "Creative Commons Attribution 4.0 [International] [License]"),
+    ("CC-BY-NC-4.0", "Creative Commons Attribution-NonCommercial 4.0 [International] [License]"),
+    ("CC-BY-SA-4.0", "Creative Commons Attribution-ShareAlike 4.0 [International] [License]"),
+]
+# The last two name a further licence right after another notice.
+PHRASES = ("[Licensed] under [the] {}", "[Released] under [the] [terms] [of] [the] {}", "or [the] {}", "and [the] {}")
+
+_MIT = "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"
+_APACHE = 'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License.'
+_GPL = "This program is free software: you can redistribute it and/or modify it under the terms of the GNU {}General Public License"
+_BSD = "Redistribution and use in source and binary forms, with or without modification, are permitted provided that"
+_BSD_2 = f"""{_BSD} the following conditions are met: 1. Redistributions of source code must retain the above copyright notice,
+this list of conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice,
+this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution."""
+
+# Longer texts; where several fit, the longest counts.
+TEXTS = [
+    ("MIT", _MIT),
+    ("MIT", f"""{_MIT} (the "Software"), to deal in the Software without restriction, including without limitation the rights to use, copy,
+modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions: The above copyright notice and this permission notice shall be included in
+all copies or substantial portions of the Software."""),
+    ("Apache-2.0", _APACHE),
+    ("Apache-2.0", f"""{_APACHE} You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0 Unless required by
+applicable law or agreed to in writing, software distributed under the License is distributed on an "AS IS" BASIS, WITHOUT WARRANTIES
+OR CONDITIONS OF ANY KIND, either express or implied."""),
+    ("GPL-1.0-or-later", _GPL.format("")),  # without a version, any published one may be chosen
+    *(
+        (f"{short}-{version}", f"{_GPL.format(kind)}{end} version {version}")
+        for short, kind, version in _GNU
+        for end in ("", " as published by the Free Software Foundation, either")
+    ),
+    ("BSD-3-Clause", _BSD),
+    ("BSD-2-Clause", _BSD_2),
+    ("BSD-3-Clause", f"""{_BSD_2} 3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or
+promote products derived from this software without specific prior written permission."""),
+]
 NOTICES = [
-    ("MIT", "Released under the MIT License."),
-    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"),
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
-    ("Apache-2.0", 'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License.'),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License"),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that"),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
+    *((name, phrase.format(text)) for name, text in NAMES for phrase in PHRASES),
+    ("MIT", "Licensed under MIT"),
+    ("MIT", "Released under MIT"),
+    *((name, f"SPDX-License-Identifier: {name}") for name in sorted({name for name, _ in NAMES + TEXTS})),
+    *TEXTS,
 ]
-CUES = (b"licens", b"permission", b"free software", b"redistribution")
+CUES = (b"licens", b"permission", b"free software", b"redistribution", b"gpl", b"general public", b"apache", b"creative commons", b"cc by", b"cc-by")
 MIN_SAVING = 0.25
-MAX_DIFFERENCE = 0.1  # of a notice's words
+MAX_DIFFERENCE = 0.1  # of a longer text's words
+SHORT = 15  # shorter notices must have all words outside brackets
+MAX_BETWEEN = 2  # other words inside a short notice
+# Words that turn a notice into that of another licence.
+OTHER = {"lesser", "affero", "nc", "noncommercial", "nd", "noderivatives", "noderivs", "sa", "sharealike"}
 ANCHOR_CHARS = 7  # words from this length on show where a notice may stand
 
 # A run of letters, or a number without its closing ".0"; "v3" is two words, and so is "GPLv3" before its "3".
@@ -67,14 +120,29 @@ class Notice:
     def known(self) -> frozenset[bytes]:
         return frozenset(self.words)
 
+    @cached_property
+    def needed(self) -> frozenset[bytes]:
+        """Words that may not be missing: a short notice's own, a longer text's version and kind of licence."""
+        if len(self.words) < SHORT:
+            return frozenset(_WORD.findall(_lowered(re.sub(r"\[.*?\]", "", self.text).encode())))
+        return frozenset(word for before, word in zip(self.words, self.words[1:]) if before == b"version" or word.decode() in OTHER)
+
     @cached_property
     def anchors(self) -> list[tuple[bytes, int]]:
+        if len(self.words) < SHORT:
+            longest = max((word for word in self.words if word in self.needed and word != b"under"), key=len)
+            return [(longest, self.words.index(longest))]
         return [(word, at) for at, word in enumerate(self.words) if len(word) >= ANCHOR_CHARS]
 
     @cached_property
-    def allowed(self) -> int:
-        """How many words may differ."""
-        return int(MAX_DIFFERENCE * len(self.words))
+    def missing(self) -> int:
+        """How many words may be missing."""
+        return len(self.words) if len(self.words) < SHORT else int(MAX_DIFFERENCE * len(self.words))
+
+    @cached_property
+    def room(self) -> int:
+        """How many words before and after its expected place a notice may reach."""
+        return 1 + min(self.missing, MAX_BETWEEN if len(self.words) < SHORT else self.missing)
 
     @cached_property
     def compressor(self) -> zstandard.ZstdCompressor:
@@ -82,7 +150,11 @@ class Notice:
         return zstandard.ZstdCompressor(dict_data=known, **PLAIN)
 
     def confirms(self, differences: list[str]) -> bool:
-        return len(differences) <= self.allowed
+        lacking = {word[1:].encode() for word in differences if word[0] == "-"}
+        between = [word[1:] for word in differences if word[0] == "+"]
+        if lacking & self.needed or OTHER.intersection(between):
+            return False
+        return len(between) <= MAX_BETWEEN if len(self.words) < SHORT else len(differences) <= self.missing
 
 
 PLAIN = {"write_content_size": False, "level": 19}
@@ -95,14 +167,18 @@ def _notices() -> tuple[zstandard.ZstdCompressor, list[Notice], frozenset[bytes]
     return zstandard.ZstdCompressor(**PLAIN), notices, frozenset(word for notice in notices for word, _ in notice.anchors)
 
 
-def compare_wording(words: list[bytes], notice: list[bytes]) -> tuple[int, int, list[str]]:
+def compare_wording(words: list[bytes], notice: list[bytes], needed: frozenset[bytes]) -> tuple[int, int, list[str]]:
     """Where in ``words`` a notice stands, the words of it that are lacking (``-word``), and those put between (``+word``)."""
     steps = SequenceMatcher(None, words, notice, autojunk=False)
     same = [block for block in steps.get_matching_blocks() if block.size]
+
+    def stray(block, gap: int) -> bool:
+        return gap > block.size and needed.isdisjoint(notice[block.b : block.b + block.size])
+
     # A few equal words further away from the rest than they are many do not belong to the notice.
-    while len(same) > 1 and same[1].a - same[0].a - same[0].size > same[0].size:
+    while len(same) > 1 and stray(same[0], same[1].a - same[0].a - same[0].size):
         del same[0]
-    while len(same) > 1 and same[-1].a - same[-2].a - same[-2].size > same[-1].size:
+    while len(same) > 1 and stray(same[-1], same[-1].a - same[-2].a - same[-2].size):
         del same[-1]
     if not same:
         return 0, 0, [f"-{word.decode(errors='replace')}" for word in notice]
@@ -117,21 +193,22 @@ def compare_wording(words: list[bytes], notice: list[bytes]) -> tuple[int, int,
 
 def _places(words: list[bytes], notice: Notice, anchors: dict[bytes, list[int]], alone: zstandard.ZstdCompressor) -> list[tuple]:
     """First and last word, saving and wording differences of every place where a notice is confirmed."""
-    found, done, room = [], 0, notice.allowed + 1
+    found, done, room = [], 0, notice.room
     for start in sorted({at - offset for word, offset in notice.anchors for at in anchors.get(word, ())}):
         first = max(done, start - room)
         block = words[first : max(first, start + len(notice.words) + room)]
-        if len(notice.known.difference(block)) > notice.allowed:
+        if not notice.needed.issubset(block) or len(notice.known.difference(block)) > notice.missing:
             continue
-        a, b, differences = compare_wording(block, notice.words)
+        a, b, differences = compare_wording(block, notice.words, notice.needed)
         if notice.confirms(differences):
             # The block may have begun early and cut the notice's end off.
-            first += a
-            block = words[first : first + len(notice.words) + room]
-            a, b, differences = compare_wording(block, notice.words)
+            whole = words[first + a : first + a + len(notice.words) + room]
+            again = compare_wording(whole, notice.words, notice.needed)
+            if len(again[2]) < len(differences) and notice.confirms(again[2]):
+                first, block, (a, b, differences) = first + a, whole, again
             text = b" ".join(block[a:b])
             saving = 1 - len(notice.compressor.compress(text)) / len(alone.compress(text))
-            if saving >= MIN_SAVING:
+            if saving >= MIN_SAVING or len(notice.words) < SHORT:
                 done = first + b
                 found.append((first + a, done, saving, differences))
     return found
@@ -152,6 +229,8 @@ def notices_in(text: bytes) -> list[dict]:
     places = [(a, b, notice.license, saving, differences) for notice in notices for a, b, saving, differences in _places(words, notice, anchors, alone)]
     kept: list[tuple] = []
     for place in sorted(places, key=lambda place: place[:2]):
+        if words[place[0]] in (b"or", b"and") and (not kept or not 0 <= place[0] - kept[-1][1] <= MAX_BETWEEN):
+            continue
         if not kept or place[0] >= kept[-1][1]:
             kept.append(place)
         elif (place[1] - place[0], place[3]) > (kept[-1][1] - kept[-1][0], kept[-1][3]):

@@ -181,6 +181,36 @@ def test_licence_notices_inside_long_lines_and_over_several():
     assert [(n["license"], n["line"], n["differences"]) for n in found] == [("MIT", 3, []), ("Apache-2.0", 7, [])]
 
 
+@pytest.mark.parametrize(
+    ("text", "names"),
+    [
+        ("Licensed under the MIT License", ["MIT"]),
+        ("Released under the MIT License", ["MIT"]),
+        ("This library is distributed under the terms of the MIT licence, see below.", ["MIT"]),
+        ("Licensed under MIT.", ["MIT"]),
+        ("Licensed under the Apache License, Version 2.0", ["Apache-2.0"]),
+        ("All code here is available under the Apache 2.0 license.", ["Apache-2.0"]),
+        ("Made available under the terms of the Apache Software License 2.0", ["Apache-2.0"]),
+        ("Licensed under either of Apache License, Version 2.0 or MIT license at your option.", ["Apache-2.0", "MIT"]),
+        ("You may copy it under the GPLv3.", ["GPL-3.0"]),
+        ("It is free software under the GNU General Public License v2", ["GPL-2.0"]),
+        ("Text is available under CC-BY-NC 4.0", ["CC-BY-NC-4.0"]),
+        ("This work is licensed under a Creative Commons Attribution 4.0 International License.", ["CC-BY-4.0"]),
+        ("// SPDX-License-Identifier: Apache-2.0", ["Apache-2.0"]),
+        ("Foo is free software; you can redistribute it and/or modify\n it under the terms of the GNU General Public License as published by\n"
+         " the Free Software Foundation; either version 2 of the License, or any later version.", ["GPL-2.0"]),
+        ("This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public\n"
+         "License as published by the Free Software Foundation; either version 2.1 of the License", ["LGPL-2.1"]),
+        ("Licensed under CC BY-NC-SA 4.0.", []),
+        ("Licensed under the Apache License, Version 1.1", []),
+        ("She studied at MIT and has a driving licence.", []),
+        ("The MIT License is short.", []),
+    ],
+)
+def test_licence_notices_in_other_words(text, names):
+    assert [n["license"] for n in licenses.notices_in(text.encode())] == names
+
+
 def test_url_rules(spark):
     known = ["http://a.net/x", "https://B.Example.NET/en/1?q#f", "http://example.com/de/a", "http://example.com/dex", "http://x.org/fr/", "no url", None, "http://b.net", "http://notexample.com/de/"]
     rows = [(i, url) for i, url in enumerate(known + [f"http://h{i}.example.org/{i % 7}/p" for i in range(500)])]
