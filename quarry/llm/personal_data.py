@@ -22,6 +22,28 @@ _DIGITS = "regexp_replace(m, '[^0-9]', '')"
 _REMAINDER = """aggregate(
     split(concat(substr(replace(m, ' ', ''), 5), substr(replace(m, ' ', ''), 1, 4)), ''), 0,
     (r, c) -> CASE WHEN c = '' THEN r WHEN c >= 'A' THEN (r * 100 + ascii(c) - 55) % 97 ELSE (r * 10 + ascii(c) - 48) % 97 END)"""
+# Countries by the length of their account numbers; what follows a number is not part of it.
+_IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK|FI|FK|FO|GL|NL|SD",
+    19: "MK|SI",
+    20: "AT|BA|EE|KZ|LT|LU|MN|XK",
+    21: "CH|HR|LI|LV",
+    22: "BG|BH|CR|DE|GB|GE|IE|ME|RS|VA",
+    23: "AE|GI|IL|IQ|OM|SO|TL",
+    24: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG",
+    25: "AO|CV|GW|LY|MZ|PT|ST",
+    26: "DZ|IR|IS|TR",
+    27: "BI|CF|CG|CM|DJ|FR|GA|GQ|GR|IT|KM|MC|MG|MR|SM|TD",
+    28: "AL|AZ|BF|BJ|BY|CI|CY|DO|GT|HN|HU|LB|MA|ML|NE|NI|PL|SN|SV|TG",
+    29: "BR|EG|PS|QA|UA",
+    30: "JO|KW|MU|YE",
+    31: "MT|SC",
+    32: "LC",
+    33: "RU",
+}
+_IBAN = "|".join(f"(?:{countries})[0-9]{{2}}(?: ?[A-Z0-9]){{{length - 4}}}" for length, countries in _IBAN_COUNTRIES.items())
 
 
 @dataclass(frozen=True)
@@ -42,7 +64,7 @@ KINDS = [
     Kind("ip", r"(?:(?<![0-9])|\G)[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++", rf"m RLIKE '^{_BYTE}(?:[.]{_BYTE}){{3}}$'", 0.7, "address|host|server", 0.9),
     Kind("card", r"[0-9](?:[ -]?[0-9])++", f"length({_DIGITS}) BETWEEN 16 AND 19 AND luhn_check({_DIGITS})", 0.9, "card|visa|pay", 1.0),
     Kind("phone", r"\+[0-9][ ().0-9-]+[0-9]", f"length({_DIGITS}) BETWEEN 8 AND 15", 0.7, "phone|call|tel|fax", 0.9),
-    Kind("iban", r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}\b", f"{_REMAINDER} = 1", 0.9, "iban|account|bank", 1.0),
+    Kind("iban", rf"\b(?=[A-Z]{{2}}[0-9]{{2}})(?:{_IBAN})\b", f"{_REMAINDER} = 1", 0.9, "iban|account|bank", 1.0),
     Kind("ssn", r"\b[0-9]{3}-[0-9]{2}-[0-9]{4}\b", "true", 0.2, "ssn|social security", 0.8),
 ]
 BASE_KINDS = [kind.name for kind in KINDS[:4]]

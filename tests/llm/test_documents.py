@@ -142,6 +142,18 @@ def test_personal_data(spark):
     assert masked[1] == "card <CARD>, not 4111 1111 1111 1112; <PHONE>"
 
 
+def test_account_numbers_before_other_capitals_and_amounts(spark):
+    # Made-up sentences around published sample numbers.
+    numbers = ["DE89 3704 0044 0532 0130 00", "DE89370400440532013000", "DE89370400440532013000", "NO93 8601 1117 947", "MT84MALT011000012345MTLCAST001S"]
+    texts = [f"Pay to {number} {after}" for number, after in zip(numbers, ["BIC COBADEFFXXX", "EUR 50", "100", "NOK 7", "OK"])]
+    docs = spark.createDataFrame([*enumerate(texts), (9, "Pay to DE88370400440532013000 EUR 50")], "doc_id long, text string")
+    iban = [kind.name for kind in personal_data.KINDS].index("iban")
+    found = {row.doc_id: [(s.start, s.end) for s in row.spans if s.kind == iban] for row in personal_data.find_personal_data(docs).collect()}
+    assert found == {**{i: [(7, 7 + len(number))] for i, number in enumerate(numbers)}, 9: []}
+    masked = {row.doc_id: row.text for row in personal_data.mask_personal_data(docs).collect()}
+    assert masked[0] == "Pay to <IBAN> BIC COBADEFFXXX" and masked[1] == "Pay to <IBAN> EUR 50"
+
+
 def test_toxicity_on_held_out_spellings():
     words = ["".join(RNG.choices("abcdefghilmnorstuy", k=RNG.randint(2, 8))) for _ in range(4000)]
 
