@@ -80,12 +80,17 @@ def _parted(kind: Kind, text: str) -> Column:
     return F.expr(f"struct(split({text}, {pattern}, -1) AS gaps, regexp_extract_all({text}, {pattern}, 0) AS found)")
 
 
+def _score(kind: Kind, part: str) -> str:
+    """The score of match ``i`` in column ``part``, by the words close to it."""
+    near = f"lower(concat(right({part}.gaps[i], {CONTEXT_CHARS}), ' ', left({part}.gaps[i + 1], {CONTEXT_CHARS})))"
+    return f"IF({near} RLIKE '{kind.context}', {kind.context_score}D, {kind.score}D)"
+
+
 def _matches(number: int, kind: Kind) -> str:
     """The matches in column ``k<number>`` in order, each with its size, the gap before it, and what confirms it."""
     part = f"k{number}"
-    near = f"lower(concat(right({part}.gaps[i], {CONTEXT_CHARS}), ' ', left({part}.gaps[i + 1], {CONTEXT_CHARS})))"
     return f"""transform({part}.found, (m, i) -> struct({number} AS kind, i AS nth, length({part}.gaps[i]) AS gap, length(m) AS size,
-        ({kind.check}) AS valid, IF({near} RLIKE '{kind.context}', {kind.context_score}D, {kind.score}D) AS score))"""
+        ({kind.check}) AS valid, {_score(kind, part)} AS score))"""
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
@@ -107,15 +112,15 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
 
 
 def mask_personal_data(docs: DataFrame) -> DataFrame:
-    """``docs`` with every match that its check confirms replaced by its kind, such as ``<EMAIL>``.
+    """``docs`` with all personal data that ``find_personal_data`` would report replaced by its kind, such as ``<EMAIL>``.
 
-    Kinds that need a context word to count are left alone.  All other columns
-    stay as they are; a null text stays null.
+    Kinds that need a context word to count come first, while the text around
+    them is still whole.  All other columns stay as they are; a null text stays null.
     """
-    for kind in sorted(KINDS, key=lambda kind: ["email", "phone"].index(kind.name) if kind.name in ("email", "phone") else 2):
-        if kind.score < MIN_SCORE:
-            continue
-        masked = f"transform(_p.found, m -> IF({kind.check}, '<{kind.name.upper()}>', m))"
+    first = [kind for kind in KINDS if kind.score < MIN_SCORE]
+    then = [kind for name in ("email", "phone") for kind in KINDS if kind.name == name]
+    for kind in [*first, *then, *(kind for kind in KINDS if kind not in first + then)]:
+        masked = f"transform(_p.found, (m, i) -> IF(({kind.check}) AND {_score(kind, '_p')} >= {MIN_SCORE}, '<{kind.name.upper()}>', m))"
         joined = F.expr("array_join(transform(_p.gaps, (gap, i) -> concat(gap, coalesce(get(_masks, i), ''))), '')")
         docs = docs.withColumn("_p", _parted(kind, "text")).withColumn("_masks", F.expr(masked))
         docs = docs.withColumn("text", F.when(F.size("_masks") > 0, joined).otherwise(F.col("text"))).drop("_p", "_masks")

@@ -140,6 +140,7 @@ def test_personal_data(spark):
     masked = {row.doc_id: row.text for row in personal_data.mask_personal_data(docs).collect()}
     assert masked[0] == "é mail <EMAIL> or @x, <IP> and 1.2.3.256." and masked[3] is None and masked[4] == texts[4]
     assert masked[1] == "card <CARD>, not 4111 1111 1111 1112; <PHONE>"
+    assert masked[2] == "IBAN <IBAN>, ssn <SSN>, code 078-05-1120" + " " * 50
 
 
 def test_account_numbers_before_other_capitals_and_amounts(spark):
