@@ -144,36 +144,44 @@ def fingerprint_links(distinct: DataFrame) -> DataFrame:
     return met.repartition("key").sortWithinPartitions("key").mapInArrow(compare, "a bigint, b bigint").distinct()
 
 
-def near_duplicates(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``bits`` (the fingerprint) and ``component_id`` of every document.
-
-    Documents whose fingerprints differ in at most four bits are linked;
-    ``component_id`` is the smallest ``doc_id`` reachable over links.  Null and
-    empty texts have fingerprint 0 and are linked like any other.  Rows without
-    an id are labelled by the others, and null if there are none.  Copies meet
-    in one fingerprint before anything is compared.
-    """
+def _grouped(docs: DataFrame, key: str) -> DataFrame:
+    """``doc_id``, ``key``, ``bits`` and ``component_id``, the smallest ``key`` reachable over links, of every document."""
 
     @F.arrow_udf("bigint")
     def simhash(texts: pa.Array) -> pa.Array:
         parts = [fingerprints(part) for part in text_slices(texts)]
         return pa.array(np.concatenate(parts).view(np.int64) if parts else [], pa.int64())
 
-    marked = stored(docs.select("doc_id", simhash("text").alias("bits")), "fingerprints")
-    distinct = marked.groupBy("bits").agg(F.min("doc_id").alias("id"))
+    marked = stored(docs.select(*dict.fromkeys(("doc_id", key)), simhash("text").alias("bits")), "fingerprints")
+    distinct = marked.groupBy("bits").agg(F.min(key).alias("id"))
     groups = connected_components(fingerprint_links(distinct.where("id IS NOT NULL")))
     labels = distinct.join(groups, F.col("id") == F.col("node"), "left").select("bits", F.coalesce("component", "id").alias("component_id"))
     labels = stored(labels, "fingerprint-groups")  # likewise for a very common fingerprint
-    return marked.join(labels, "bits").select("doc_id", "bits", "component_id")
+    return marked.join(labels, "bits")
+
+
+def near_duplicates(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``bits`` (the fingerprint) and ``component_id`` of every document.
+
+    Documents whose fingerprints differ in at most four bits are linked;
+    ``component_id`` is the smallest ``doc_id`` reachable over links.  Null and
+    empty texts have fingerprint 0 and are linked like any other.  Rows without
+    an id are labelled by the others, and null if there are none.  Copies meet
+    in one fingerprint before anything is compared.
+    """
+    return _grouped(docs, "doc_id").select("doc_id", "bits", "component_id")
 
 
 def one_of_each(docs: DataFrame) -> DataFrame:
-    """``docs`` with only the smallest ``doc_id`` of each group of near-duplicates; all columns stay as they are.
+    """``docs`` with one row of each group of near-duplicates, that of the smallest ``doc_id``; all columns stay as they are.
 
-    Rows with the same id stay or go together, and rows without one stay.
+    Rows are told apart by a number of their own, so ids may repeat or be
+    missing; a row without an id stays only if its whole group has none.
     """
-    copies = near_duplicates(docs).where("doc_id <> component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    numbered = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")).alias("first")
+    kept = _grouped(numbered, "_row").groupBy("component_id").agg(first).select("first._row")
+    return numbered.join(kept, "_row", "left_semi").select(docs.columns)
 
 
 def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:

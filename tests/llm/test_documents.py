@@ -61,6 +61,13 @@ def test_near_duplicates_match_all_pairs(spark, docs):
     assert near_duplicates.one_of_each(docs.limit(0)).columns == docs.columns
 
 
+def test_one_row_stays_of_each_group_whatever_the_ids(spark):
+    one, two, three = (" ".join(RNG.choices(WORDS, k=80)) for _ in range(3))
+    rows = [(1, one), (1, one), (None, one), (2, one), (2, two), (None, three), (None, three)]
+    kept = near_duplicates.one_of_each(spark.createDataFrame(rows, "doc_id long, text string").repartition(3)).collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([(1, one), (2, two), (None, three)], key=str)
+
+
 def test_fingerprints_within_four_bits_share_an_anchor():
     rng = np.random.default_rng(3)
     one = rng.integers(0, 1 << 63, 2000).astype(np.uint64)
