@@ -6,6 +6,7 @@ import functools
 import os
 import re
 from array import array
+from string import punctuation
 
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
@@ -18,7 +19,6 @@ CACHED_CHUNKS = 350_000  # in each of a process's two cache generations
 RARE_SPACES = "\t\v\f\r\x85\xa0" + "".join(map(chr, [0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]))
 LONG_GAPS = [a + b + c for a in " \n" for b in " \n" for c in " \n"]
 CHUNK = re.compile(f"[ \n{RARE_SPACES}]*[^ \n{RARE_SPACES}]+|[ \n{RARE_SPACES}]+")
-WORD_AND_MARKS = re.compile(r"( ?\w+)([^\w\s']+)")
 
 
 def tokenizer_file(path: str | None = None) -> str:
@@ -39,6 +39,13 @@ def byte_letters() -> str:
     return "".join(chr(b if b in printable else next(others)) for b in range(256))
 
 
+def white_space_chunks(text: str) -> list[str]:
+    """Pieces that each begin with white space, cut only where a byte-level tokenizer cuts too."""
+    if "\0" in text or text[-2:].isspace() or any(gap in text for gap in LONG_GAPS) or any(c in text for c in RARE_SPACES):
+        return CHUNK.findall(text)
+    return text.replace(" ", "\0 ").replace("\n", "\0\n\0").split("\0")
+
+
 class Encoder(dict):
     """Text to token ids, remembering the ids of chunks met before.
 
@@ -54,41 +61,34 @@ class Encoder(dict):
         self._cached_chunks = cached_chunks
         self._older: dict[str, bytes] = {}
         self._letters = byte_letters()
+        self._space = self._letters[ord(" ")]
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.encode_special_tokens = True
-        self._model = self._tokenizer.model
+        self._merge = self._tokenizer.model.tokenize
 
     def __missing__(self, chunk: str) -> bytes:
         ids = self._older.get(chunk)
         if ids is None:
-            ids = self._encode_chunk(chunk)
+            space, word = chunk[:1] == " ", chunk.removeprefix(" ")
+            if word.isalpha():  # one word: straight to the merges
+                if not word.isascii():
+                    word = word.encode().decode("latin-1").translate(self._letters)
+                ids = array("I", [token.id for token in self._merge(self._space + word if space else word)]).tobytes()
+            elif (stem := word.rstrip(punctuation)).isalpha():  # a word and the marks after it
+                cut = len(chunk) - len(word) + len(stem)
+                ids = self[chunk[:cut]] + self[chunk[cut:]]
+            else:
+                ids = array("I", self._tokenizer.encode(chunk, add_special_tokens=False).ids).tobytes()
         if len(chunk) <= CACHED_CHARS:
+            if len(self) > self._cached_chunks:
+                self._older = dict(self)
+                self.clear()
             self[chunk] = ids
         return ids
 
-    def _encode_chunk(self, chunk: str) -> bytes:
-        if chunk.removeprefix(" ").isalpha():  # one word: straight to the merges
-            word = chunk if chunk.isascii() else chunk.encode().decode("latin-1")
-            word = word.translate(self._letters)
-            ids = [token.id for token in self._model.tokenize(word)]
-        elif (parts := WORD_AND_MARKS.fullmatch(chunk)) and parts[1].removeprefix(" ").isalpha():
-            return self[parts[1]] + self[parts[2]]
-        else:
-            ids = self._tokenizer.encode(chunk, add_special_tokens=False).ids
-        return array("I", ids).tobytes()
-
-    def _chunks(self, text: str) -> list[str]:
-        """Pieces that each begin with white space, cut only where the tokenizer cuts too."""
-        if "\0" in text or text[-2:].isspace() or any(gap in text for gap in LONG_GAPS) or any(c in text for c in RARE_SPACES):
-            return CHUNK.findall(text)
-        return text.replace(" ", "\0 ").replace("\n", "\0\n\0").split("\0")
-
     def encode(self, text: str) -> bytes:
         """The text's ids and the end id, as little-endian unsigned 32-bit integers."""
-        if len(self) > self._cached_chunks:
-            self._older = dict(self)
-            self.clear()
-        return b"".join(map(self.__getitem__, self._chunks(text))) + END_ID.to_bytes(4, "little")
+        return b"".join(map(self.__getitem__, white_space_chunks(text))) + END_ID.to_bytes(4, "little")
 
 
 @functools.lru_cache(maxsize=1)
