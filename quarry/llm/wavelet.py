@@ -44,11 +44,12 @@ class WaveletMatrix:
 
     @classmethod
     def build(cls, ids: np.ndarray) -> WaveletMatrix:
-        planes = []
-        for shift in reversed(range(int(ids.max()).bit_length() if len(ids) else 0)):
+        planes, largest = [], int(ids.max()) if len(ids) else 0
+        ids = ids.astype(np.min_scalar_type(largest))
+        for shift in reversed(range(largest.bit_length())):
             bits = (ids >> shift & 1).astype(bool)
             planes.append(np.packbits(bits, bitorder="little"))
-            ids = np.concatenate((ids[~bits], ids[bits]))
+            ids = np.concatenate((np.compress(~bits, ids), np.compress(bits, ids)))
         return cls(len(ids), planes)
 
     def to_bytes(self) -> bytes:
@@ -118,14 +119,14 @@ class WaveletMatrix:
 
     def values(self) -> np.ndarray:
         """The whole sequence in order."""
-        ids = np.zeros(self.length, np.uint32)
+        ids = np.zeros(self.length, np.min_scalar_type((1 << len(self.planes)) - 1))
         for shift, (plane, zeros) in enumerate(zip(reversed(self.planes), reversed(self._zeros))):
             bits = np.unpackbits(plane, count=self.length, bitorder="little").astype(bool)
             above = np.empty_like(ids)
             above[~bits] = ids[:zeros]
-            above[bits] = ids[zeros:] | np.uint32(1 << shift)
+            above[bits] = ids[zeros:] | ids.dtype.type(1 << shift)
             ids = above
-        return ids
+        return ids.astype(np.uint32, copy=False)
 
 
 SHARD_SCHEMA = "shard bigint, n_tokens bigint, doc_ids array<bigint>, doc_lengths array<bigint>, file binary"
