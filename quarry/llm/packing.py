@@ -63,19 +63,24 @@ def packing_patterns(histogram: dict[int, int], capacity: int) -> list[tuple[int
     """(number of sequences, piece lengths in each) covering the whole histogram.
 
     The longest lengths go first, each onto the sequences with the most room.
+    Where no sequence has room, as many are opened as all the tokens still to
+    place would fill, so pieces of one length share sequences too.
     """
     by_room: dict[int, list[tuple[int, list[int]]]] = defaultdict(list)
+    waiting = sum(length * count for length, count in histogram.items())
     for length in sorted(histogram, reverse=True):
         left = histogram[length]
         while left:
             room = max((r for r, held in by_room.items() if held), default=0)
-            count, lengths = by_room[room].pop() if room >= length else (left, [])
+            count, lengths = by_room[room].pop() if room >= length else (-(-waiting // capacity), [])
             room = room if lengths else capacity
             if count > left:  # only some of these sequences take the piece
-                by_room[room].append((count - left, lengths))
+                if lengths:
+                    by_room[room].append((count - left, lengths))
                 count = left
             by_room[room - length].append((count, [*lengths, length]))
             left -= count
+            waiting -= count * length
     return [pattern for held in by_room.values() for pattern in held]
 
 

@@ -76,3 +76,11 @@ def test_patterns_cover_the_histogram():
     patterns = packing.packing_patterns(histogram, 1024)
     assert all(sum(lengths) <= 1024 for _, lengths in patterns)
     assert {length: sum(n * lengths.count(length) for n, lengths in patterns) for length in histogram} == histogram
+
+
+@pytest.mark.parametrize("histogram", [{3: 20_000}, {100: 1000}, {1: 100_000}, {1: 30_000, 2: 5, 250: 400}])
+def test_similar_lengths_share_sequences(histogram):
+    patterns = packing.packing_patterns(histogram, 1024)
+    sequences, tokens = sum(n for n, _ in patterns), sum(length * n for length, n in histogram.items())
+    assert sequences >= 20 and tokens >= 0.95 * 1024 * sequences
+    assert {length: sum(n * lengths.count(length) for n, lengths in patterns) for length in histogram} == histogram
