@@ -82,7 +82,7 @@ def frequent_words(docs: DataFrame, number: int = FREQUENT_WORDS) -> list[str]:
     tracked = F.lit(max(number, TRACKED_WORDS))
     sketches = words.groupBy((F.spark_partition_id() % SKETCH_GROUPS).alias("part")).agg(F.call_function("approx_top_k_accumulate", "word", tracked).alias("sketch"))
     merged = F.call_function("approx_top_k_combine", "sketch", tracked)
-    top = sketches.groupBy(F.lit(0)).agg(F.call_function("approx_top_k_estimate", merged, F.lit(number)).alias("top")).first()
+    top = sketches.groupBy(F.lit("all")).agg(F.call_function("approx_top_k_estimate", merged, F.lit(number)).alias("top")).first()
     return [entry["item"] for entry in top["top"]] if top else []
 
 
