@@ -19,5 +19,5 @@ def tokenize(text: Column, pattern: str = WORD_PATTERN) -> Column:
 
 
 def strip_whitespace(text: Column) -> Column:
-    """Remove leading and trailing white space (spaces, tabs, line breaks)."""
-    return F.regexp_replace(text, r"^\s+|\s+$", "")
+    """Remove leading and trailing white space, as Unicode defines it."""
+    return F.regexp_replace(text, r"(?U)\A\s+|\s+\z", "")

@@ -11,11 +11,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.sources.tables import VersionedTable
+from quarry.sources.tables import BucketedFiles, VersionedTable
 
 MISSING = "Missing"
-PAGERANK_STATE_DDL = "id bigint, rank double, delta double, has_out boolean"
-EDGE_SHARES_DDL = "src bigint, dst bigint, share double"
+PAGERANK_STATE_DDL = "id bigint, rank double, delta double, parts int"
+EDGE_SHARES_DDL = "src bigint, part int, dst bigint, share double"
+EDGES_PER_PART = 1 << 16  # a vertex with more edges has them in several parts
 
 
 def route_edges(routes: DataFrame, src: str = "src_airport_id", dst: str = "dst_airport_id") -> DataFrame:
@@ -55,27 +56,39 @@ def out_neighbors(edges: DataFrame) -> DataFrame:
     )
 
 
-def common_successors(a: Column, b: Column) -> Column:
-    """Ids present in both lists, descending; a missing list gives ``[]``."""
-    empty = F.array().cast("array<bigint>")
-    return F.sort_array(F.array_intersect(F.coalesce(a, empty), F.coalesce(b, empty)), asc=False)
+def shared_successors(edges: DataFrame) -> DataFrame:
+    """``[src, dst, common]``: one row per edge and vertex that both its ends lead to.
+
+    Only the end with fewer successors is expanded, and each of its successors
+    is looked up among the edges of the other end.  A hub is thus expanded only
+    for edges that join it to a larger hub, and the rows made on the way stay
+    far below the square of its size.
+    """
+    degrees = edges.groupBy("src").agg(F.count(F.lit(1)).alias("n"))
+    ends = edges.select("src", "dst").join(degrees.withColumnRenamed("n", "src_n"), "src").join(
+        degrees.select(F.col("src").alias("dst"), F.col("n").alias("dst_n")), "dst"
+    )
+    fewer_at_src = F.col("src_n") <= F.col("dst_n")
+    expanded = ends.select(
+        "src", "dst",
+        F.when(fewer_at_src, F.col("src")).otherwise(F.col("dst")).alias("small"),
+        F.when(fewer_at_src, F.col("dst")).otherwise(F.col("src")).alias("large"),
+    ).join(edges.select(F.col("src").alias("small"), F.col("dst").alias("common")), "small")
+    known = edges.select(F.col("src").alias("large"), F.col("dst").alias("common"))
+    return expanded.join(known, ["large", "common"], "left_semi").select("src", "dst", "common")
 
 
 def common_neighbors(edges: DataFrame) -> DataFrame:
-    """For every edge, the successors shared by its two endpoints.
+    """For every edge, the successors shared by its two endpoints, descending; ``[]`` if there are none."""
+    lists = shared_successors(edges).groupBy("src", "dst").agg(F.sort_array(F.collect_list("common"), asc=False).alias("common"))
+    none = F.array().cast("array<bigint>")
+    return edges.join(lists, ["src", "dst"], "left").select("src", "dst", "weight", F.coalesce("common", none).alias("common"))
 
-    Each endpoint's successor list is joined onto the edge and the two lists
-    are intersected with a hash-based ``array_intersect``.  No vertex pairs are
-    ever generated as rows.
-    """
-    nbrs = out_neighbors(edges).select("id", "neighbors")
-    s = nbrs.select(F.col("id").alias("src"), F.col("neighbors").alias("src_nbrs"))
-    d = nbrs.select(F.col("id").alias("dst"), F.col("neighbors").alias("dst_nbrs"))
-    return (
-        edges.join(s, "src", "left")
-        .join(d, "dst", "left")
-        .select("src", "dst", "weight", common_successors(F.col("src_nbrs"), F.col("dst_nbrs")).alias("common"))
-    )
+
+def common_neighbor_count(edges: DataFrame) -> DataFrame:
+    """For every edge, how many successors its two endpoints share."""
+    counts = shared_successors(edges).groupBy("src", "dst").agg(F.count(F.lit(1)).alias("n_common"))
+    return edges.join(counts, ["src", "dst"], "left").select("src", "dst", F.coalesce("n_common", F.lit(0)).cast("bigint").alias("n_common"))
 
 
 def triplets(edges: DataFrame, vertices: DataFrame) -> DataFrame:
@@ -91,6 +104,34 @@ def triplets(edges: DataFrame, vertices: DataFrame) -> DataFrame:
     )
 
 
+def edge_shares(edges: DataFrame, weighted: bool) -> DataFrame:
+    """``[src, part, dst, share]``: what part of a vertex's rank each of its edges passes on.
+
+    The edges of a vertex are numbered off into as many parts as keep each
+    near ``EDGES_PER_PART``, so those of a hub can lie in different places.
+    """
+    out = edges.groupBy("src").agg(F.count(F.lit(1)).alias("deg"), F.sum("weight").alias("wsum"))
+    share = F.col("weight") / F.col("wsum") if weighted else F.lit(1.0) / F.col("deg")
+    part = F.pmod(F.xxhash64("dst"), F.ceil(F.col("deg") / EDGES_PER_PART)).cast("int")
+    return edges.join(out, "src").select("src", part.alias("part"), "dst", share.cast("double").alias("share"))
+
+
+def next_ranks(state: DataFrame, shares: DataFrame, sending: Column, reset: float) -> DataFrame:
+    """The state after one round in which the ``sending`` vertices pass on their last change.
+
+    With ``shares`` bucketed by ``src`` and ``part`` only the vertices travel to
+    the edges, and the sums that the edges give back.
+    """
+    senders = state.filter(sending).select(F.col("id").alias("src"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), "delta")
+    received = (
+        senders.join(shares, ["src", "part"])
+        .groupBy(F.col("dst").alias("id"))
+        .agg(F.sum(F.col("delta") * F.col("share")).alias("received"))
+    )
+    delta = (F.lit(1.0 - reset) * F.coalesce(F.col("received"), F.lit(0.0))).alias("delta")
+    return state.join(received, "id", "left").select("id", (F.col("rank") + delta).alias("rank"), delta, "parts")
+
+
 def pagerank(
     spark: SparkSession,
     vertex_ids: DataFrame,
@@ -111,52 +152,36 @@ def pagerank(
     after ``max_iter`` rounds, which is an error if a tolerance was given.  With ``tol=None`` and ``max_iter=k`` this is
     exactly ``k`` synchronous rounds of ``r = reset + (1 - reset) * sum(r/deg)``.
 
-    Round ``k`` is committed to ``state_dir`` as version ``k``; calling again
-    with the same folder resumes from the last committed round.
+    The edges are stored once, bucketed, and stay where they are.  Round ``k``
+    is committed to ``state_dir`` as version ``k``; calling again with the same
+    folder resumes from the last committed round.
     """
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    files = BucketedFiles(spark, EDGE_SHARES_DDL, ["src", "part"], buckets)
+    shares_table = VersionedTable(spark, f"{state_dir}/edge_shares_{buckets}")
+    if not shares_table.exists():
+        shares_table.commit_with(0, lambda path, attempt: files.write(edge_shares(edges, weighted), path))
+    shares = files.read(shares_table.path(0))
+
     table = VersionedTable(spark, f"{state_dir}/rounds")
-    shares_table = VersionedTable(spark, f"{state_dir}/edge_shares")
     latest = table.latest_version()
     if latest is None:
-        out = edges.groupBy("src").agg(F.count(F.lit(1)).alias("deg"), F.sum("weight").alias("wsum"))
-        share = (F.col("weight") / F.col("wsum")) if weighted else (F.lit(1.0) / F.col("deg"))
-        if not shares_table.exists():
-            shares_table.commit(edges.join(out, "src").select("src", "dst", share.cast("double").alias("share")), 0)
-        senders = out.select(F.col("src").alias("id"), F.lit(True).alias("has_out"))
-        start = (
-            vertex_ids.select("id")
-            .join(senders, "id", "left")
-            .select(
-                "id",
-                F.lit(reset).alias("rank"),
-                F.lit(reset).alias("delta"),
-                F.coalesce("has_out", F.lit(False)).alias("has_out"),
-            )
+        parts = shares.groupBy(F.col("src").alias("id")).agg((F.max("part") + 1).alias("parts"))
+        start = vertex_ids.select("id").join(parts, "id", "left").select(
+            "id", F.lit(reset).alias("rank"), F.lit(reset).alias("delta"), F.coalesce("parts", F.lit(0)).alias("parts")
         )
         latest = table.commit(start, 0)
-    shares = shares_table.read(0, schema=EDGE_SHARES_DDL)
 
-    sending = F.col("has_out") if tol is None else (F.col("has_out") & (F.col("delta") > tol))
+    sending = F.col("parts") > 0 if tol is None else (F.col("parts") > 0) & (F.col("delta") > tol)
     # Senders of the next round are counted while each round is written
     # (an observed metric of the write), so checking for convergence costs
     # no extra pass; only a resumed run counts its starting round once.
     senders = table.read(latest, schema=PAGERANK_STATE_DDL).filter(sending).limit(1).count()
     k = latest
     while senders and k < max_iter:
-        state = table.read(k, schema=PAGERANK_STATE_DDL)
-        received = (
-            state.filter(sending)
-            .select(F.col("id").alias("src"), "delta")
-            .join(shares, "src")
-            .groupBy(F.col("dst").alias("id"))
-            .agg(F.sum(F.col("delta") * F.col("share")).alias("received"))
-        )
-        delta = (F.lit(1.0 - reset) * F.coalesce(F.col("received"), F.lit(0.0))).alias("delta")
-        nxt = state.join(received, "id", "left").select(
-            "id", (F.col("rank") + delta).alias("rank"), delta, "has_out"
-        )
+        following = next_ranks(table.read(k, schema=PAGERANK_STATE_DDL), shares, sending, reset)
         watch = Observation(f"pagerank-round-{k + 1}")
-        table.commit(nxt.observe(watch, F.count_if(sending).alias("senders")), k + 1)
+        table.commit(following.observe(watch, F.count_if(sending).alias("senders")), k + 1)
         senders = watch.get["senders"]
         k += 1
     if senders and tol is not None:

@@ -11,7 +11,7 @@ shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.functions.binary import be_int32
@@ -33,54 +33,15 @@ def latest_cells(puts: DataFrame) -> DataFrame:
     )
 
 
-class CellStore:
-    """A stored keyed table: a compacted base snapshot plus later batch parts.
+def upsert(table: VersionedTable, puts: DataFrame) -> DataFrame:
+    """Merge ``puts`` into a stored table, created if absent, and return it as stored.
 
-    Each write stores only its own batch, reduced to one row per cell, as the
-    next part (``parts`` version ``k``); the table is the newest-write-wins
-    reduction of the base and the parts after it.  Because that rule is
-    associative and idempotent, the order and repetition of parts do not
-    matter.  Every ``compact_every`` parts, the reduction is written as a new
-    base (``bases`` version ``k`` covers parts up to ``k``), so reads never
-    combine more than that many parts.  Files are laid out by column family
-    and sorted by row key, so one family's scan reads only its folders.
+    The merged cells are written as a new snapshot; a job that stops before it
+    is complete leaves the table as it was.
     """
-
-    def __init__(self, spark: SparkSession, root: str, compact_every: int = 8):
-        self.spark = spark
-        self.parts = VersionedTable(spark, f"{root}/parts")
-        self.bases = VersionedTable(spark, f"{root}/bases")
-        self.compact_every = compact_every
-
-    def exists(self) -> bool:
-        return self.bases.exists()
-
-    def ensure(self) -> None:
-        """Create the table (an empty base) unless it already exists."""
-        self.bases.ensure(self.spark.createDataFrame([], CELL_DDL))
-
-    def _store(self, table: VersionedTable, cells: DataFrame, version: int) -> None:
-        table.commit(cells.sortWithinPartitions("family", "row_key"), version, partition_by=["family"])
-
-    def read(self) -> DataFrame:
-        base_version = self.bases.latest_version()
-        base = self.bases.read(base_version, schema=CELL_DDL).select(*CELL_COLUMNS)
-        later = self.parts.read_all(CELL_DDL, after=base_version, partitioned=True).select(*CELL_COLUMNS)
-        return latest_cells(base.unionByName(later))
-
-    def put(self, puts: DataFrame) -> None:
-        """Apply ``puts`` (newest write wins), storing only this batch."""
-        self.ensure()
-        version = max(self.parts.latest_version() or 0, self.bases.latest_version() or 0) + 1
-        self._store(self.parts, latest_cells(puts), version)
-        if version - (self.bases.latest_version() or 0) >= self.compact_every:
-            self.compact()
-
-    def compact(self) -> None:
-        """Write the current table as a new base covering every stored part."""
-        version = self.parts.latest_version() or 0
-        if version > (self.bases.latest_version() or 0):
-            self._store(self.bases, self.read(), version)
+    table.ensure(puts.sparkSession.createDataFrame([], CELL_DDL))
+    merged = latest_cells(table.read(schema=CELL_DDL).unionByName(puts.select(*CELL_COLUMNS)))
+    return table.read(table.commit(merged.sortWithinPartitions("family", "row_key")), schema=CELL_DDL)
 
 
 def changed_cells(puts: DataFrame, since: Column) -> DataFrame:

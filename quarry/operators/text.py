@@ -68,7 +68,7 @@ def same_frequency_word_rows(counts: DataFrame) -> DataFrame:
 
 
 def same_frequency_words(counts: DataFrame) -> DataFrame:
-    """One row per count shared by two or more words, with the sorted word list.
+    """One row per count shared by two or more words, with the sorted word list, highest count first.
 
     Each row holds every word of its count; for counts held by very many
     words prefer :func:`same_frequency_word_rows`, which never gathers a group.
@@ -76,7 +76,7 @@ def same_frequency_words(counts: DataFrame) -> DataFrame:
     grouped = counts.groupBy("n").agg(
         F.count(F.lit(1)).alias("n_words"), F.sort_array(F.collect_list("word")).alias("words")
     )
-    return grouped.filter(F.col("n_words") >= 2)
+    return grouped.filter(F.col("n_words") >= 2).orderBy(F.desc("n"))
 
 
 def characteristic_words(lines: DataFrame, by: str, k: int = 10, text: str = "value") -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from quarry.operators import graph, ranking, reach
 from quarry.session import job_dir, run_dir
 from quarry.sources.sinks import checked_sink, single_file_sink
-from quarry.sources.tables import input_signature, read_table
+from quarry.sources.tables import input_signature, read_table, stored
 
 TOP_COUNTRIES = ["China", "United States"]
 LOOKUP_NAME = "Varnel Ridge International Airport"
@@ -41,7 +41,7 @@ def _ranks(
     spark: SparkSession, data_dir: str, tol: float | None = 1e-4, max_iter: int = 1000, weighted: bool = False
 ) -> DataFrame:
     identity = (input_signature(spark, data_dir, ["airports", "routes"]), tol, max_iter, weighted)
-    state = job_dir(spark, "airport_pagerank", *identity)
+    state = job_dir(spark, "pagerank", *identity)
     return graph.pagerank(
         spark, _vertices(spark, data_dir), _edges(spark, data_dir), state, tol=tol, max_iter=max_iter, weighted=weighted
     )
@@ -117,7 +117,7 @@ def airport_rank_lookup(spark: SparkSession, data_dir: str, target_name: str = L
 def airport_rank_in_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every listed airport's competition rank within its own country."""
     ranked = _ranked_listed(spark, data_dir)
-    return ranking.rank_in_group(ranked.withColumn("_k", graph.rank_key(F.col("rank"))), "country", F.col("_k"), "country_rank").select(
+    return ranking.rank_in_group(ranked.withColumn("_k", graph.rank_key(F.col("rank"))), "country", "_k", "country_rank").select(
         "id", "country", "rank", "country_rank"
     )
 
@@ -168,7 +168,7 @@ def airport_graph_job(spark: SparkSession, data_dir: str) -> DataFrame:
     out = run_dir(spark, "airport_graph_job")
     country_top10_airports(spark, data_dir).write.parquet(f"{out}/country_top10")
     airport_rank_lookup(spark, data_dir).write.parquet(f"{out}/rank_lookup")
-    common = graph.common_neighbors(_edges(spark, data_dir))
+    common = graph.common_neighbors(stored(_edges(spark, data_dir), "edges"))
     single_file_sink(common, f"{out}/common_successors")
     return spark.read.parquet(f"{out}/common_successors")
 
@@ -180,8 +180,7 @@ def out_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def common_neighbor_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number of destinations shared by the two ends of each edge."""
-    common = graph.common_neighbors(_edges(spark, data_dir))
-    return common.select("src", "dst", F.size("common").cast("bigint").alias("n_common"))
+    return graph.common_neighbor_count(stored(_edges(spark, data_dir), "edges"))
 
 
 def route_triplets(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,10 +1,7 @@
 """Keyed cell table jobs over the ``cell_puts`` write log.
 
-The stored table is a :class:`~quarry.operators.keyed.CellStore`: a base
-snapshot plus one part per write, each laid out in one folder per column
-family and sorted by row key, so a scan of one family reads only its folders
-and a key-range filter can skip row groups.  A write stores only its own
-batch; a job that stops before its commit leaves the table as it was.
+The stored table is one Parquet snapshot per write, sorted by column family and
+row key within each file, so a scan of one column can skip the rest.
 """
 
 from __future__ import annotations
@@ -15,7 +12,7 @@ from pyspark.sql import functions as F
 from quarry.operators import keyed, ranking
 from quarry.session import job_dir, run_dir
 from quarry.sources.sinks import partitioned_text_sink
-from quarry.sources.tables import input_signature, read_table
+from quarry.sources.tables import VersionedTable, input_signature, read_table
 
 SCAN_FAMILY = "cf1"
 SCAN_QUALIFIER = "cq1"
@@ -28,12 +25,6 @@ def _puts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "cell_puts")
 
 
-def upsert_into(store: keyed.CellStore, puts: DataFrame) -> DataFrame:
-    """Create the table if absent, apply ``puts`` with newest write wins, return the table."""
-    store.put(puts)
-    return store.read()
-
-
 def keyed_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest cell of every written cell: greatest write time, then greatest sequence number."""
     return keyed.latest_cells(_puts(spark, data_dir))
@@ -45,8 +36,8 @@ def keyed_fill_and_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     The table lives in the shared folder under this input's identity, so a
     second run finds it and re-applies the same puts, which changes nothing.
     """
-    store = keyed.CellStore(spark, job_dir(spark, "keyed_table", input_signature(spark, data_dir, ["cell_puts"])))
-    stored = upsert_into(store, _puts(spark, data_dir))
+    table = VersionedTable(spark, job_dir(spark, "keyed_cells", input_signature(spark, data_dir, ["cell_puts"])))
+    stored = keyed.upsert(table, _puts(spark, data_dir))
     scanned = keyed.decoded_scan(keyed.column_cells(stored, SCAN_FAMILY, SCAN_QUALIFIER))
     return scanned.select("key", "value").orderBy("key")
 
@@ -77,11 +68,11 @@ def cell_value_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def keyed_merge_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the puts before July 2024 as a table, then merge the rest into the stored table."""
-    store = keyed.CellStore(spark, run_dir(spark, "keyed_merge_batches"))
+    table = VersionedTable(spark, run_dir(spark, "keyed_merge_batches"))
     puts = _puts(spark, data_dir)
     first = F.col("write_ts") < F.lit(SECOND_BATCH_START).cast("timestamp_ntz")
-    upsert_into(store, puts.filter(first))
-    return upsert_into(store, puts.filter(~first))
+    keyed.upsert(table, puts.filter(first))
+    return keyed.upsert(table, puts.filter(~first))
 
 
 def keyed_table_changes(spark: SparkSession, data_dir: str, since: str = SECOND_BATCH_START) -> DataFrame:

@@ -8,17 +8,57 @@ reading, and how streaming jobs make each micro-batch apply exactly once.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quarry.session import run_dir
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``{data_dir}/{name}.parquet``."""
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written once to a new folder of ``job`` and read back.
+
+    For a result that several later steps read, or whose partition numbers must
+    not change when a lost task runs again.
+    """
+    path = run_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+class BucketedFiles:
+    """Parquet files dealt into buckets by some columns, so that joins on them leave the rows where they are.
+
+    Only a catalog table carries the bucket layout, so each folder has one
+    under a name made from its path; a later session declares it again.
+    """
+
+    def __init__(self, spark: SparkSession, schema: str, by: list[str], buckets: int):
+        self.spark, self.schema, self.by, self.buckets = spark, schema, by, buckets
+
+    def _name(self, path: str) -> str:
+        return f"quarry_buckets_{hashlib.sha1(path.encode()).hexdigest()[:16]}"
+
+    def write(self, df: DataFrame, path: str) -> None:
+        """Write ``df`` to a new folder, one file per bucket."""
+        dealt = df.repartition(self.buckets, *self.by)
+        dealt.write.format("parquet").bucketBy(self.buckets, *self.by).sortBy(*self.by).option("path", path).saveAsTable(self._name(path))
+
+    def read(self, path: str) -> DataFrame:
+        by = ", ".join(self.by)
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {self._name(path)} ({self.schema}) USING parquet "
+            f"CLUSTERED BY ({by}) SORTED BY ({by}) INTO {self.buckets} BUCKETS LOCATION '{path}'"
+        )
+        return self.spark.table(self._name(path))
+
+
 class VersionedTable:
     """Snapshots under ``{root}/data``, committed by marker files in ``{root}/commits``.
 
@@ -70,19 +110,10 @@ class VersionedTable:
     def has_version(self, version: int) -> bool:
         return version in self._markers()
 
-    def read_all(self, schema: str, after: int | None = None, partitioned: bool = False) -> DataFrame:
-        """Rows of every committed version (above ``after``) together, for change logs.
-
-        They are read in one scan, however many versions there are, unless each
-        is ``partitioned`` into folders of its own.
-        """
-        markers = self._markers()
-        paths = [self._data(v, a) for v, a in sorted(markers.items()) if after is None or v > after]
-        if not paths:
-            return self.spark.createDataFrame([], schema)
-        if not partitioned:
-            return self.spark.read.schema(schema).parquet(*paths)
-        return reduce(DataFrame.unionByName, [self.spark.read.schema(schema).parquet(p) for p in paths])
+    def read_all(self, schema: str) -> DataFrame:
+        """Rows of every committed version together in one scan, for change logs."""
+        paths = [self._data(v, a) for v, a in sorted(self._markers().items())]
+        return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
 
     def read(self, version: int | None = None, schema: str | None = None) -> DataFrame:
         """Rows of a committed version (the newest by default).
@@ -98,28 +129,12 @@ class VersionedTable:
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
         return reader.parquet(self._data(v, markers[v]))
 
-    def commit(
-        self,
-        df: DataFrame,
-        version: int | None = None,
-        partition_by: list[str] | None = None,
-    ) -> int:
-        """Write ``df`` as version ``version`` and commit it.
-
-        ``partition_by`` lays the snapshot out in folders by those columns so
-        readers filtering on them skip the other folders.  Returns the version.
-        """
+    def commit(self, df: DataFrame, version: int | None = None) -> int:
+        """Write ``df`` as version ``version`` (the next one by default) and commit it; returns the version."""
         if version is None:
             latest = self.latest_version()
             version = 0 if latest is None else latest + 1
-
-        def write(path: str, attempt: str) -> None:
-            writer = df.write
-            if partition_by:
-                writer = writer.partitionBy(*partition_by)
-            writer.parquet(path)
-
-        return self.commit_with(version, write)
+        return self.commit_with(version, lambda path, attempt: df.write.parquet(path))
 
     def commit_with(self, version: int, write) -> int:
         """Commit version ``version`` written by ``write(path, attempt)`` to a fresh folder.

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from quarry.operators import graph as graph_ops
 from quarry.operators import reach
 from quarry.plans import graph
-from quarry.sources.tables import VersionedTable
+from quarry.sources.tables import BucketedFiles, VersionedTable
 from tests.conftest import assert_same_rows, duck_rows
 
 CASES = [
@@ -96,6 +96,51 @@ def test_pagerank_resumes_from_stored_rounds(spark, tmp_path):
         assert fresh[k] == pytest.approx(expected[k], rel=1e-12)
 
 
+def test_a_round_leaves_the_edges_in_place(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(graph_ops, "EDGES_PER_PART", 4)
+    edges = spark.createDataFrame([(i % 7, i, 1) for i in range(100)], "src bigint, dst bigint, weight bigint")
+    files = BucketedFiles(spark, graph_ops.EDGE_SHARES_DDL, ["src", "part"], 8)
+    files.write(graph_ops.edge_shares(edges, weighted=False), str(tmp_path / "shares"))
+    shares = files.read(str(tmp_path / "shares"))
+    assert shares.groupBy("src", "part").count().agg(F.max("count")).first()[0] < 15  # a hub is spread over parts
+    state = spark.range(100).selectExpr("id", "1D AS rank", "1D AS delta", "IF(id < 7, 4, 0) AS parts")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        lines = graph_ops.next_ranks(state, shares, F.col("parts") > 0, 0.15)._jdf.queryExecution().executedPlan().toString().splitlines()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    at = next(i for i, line in enumerate(lines) if "FileScan" in line)
+    depth, above = lines[at].index("FileScan"), []
+    for line in reversed(lines[:at]):  # steps that the edges go through, nearest first
+        start = line.index("- ") + 2 if "- " in line else 0
+        if start < depth:
+            depth = start
+            above.append(line[start:].split()[0])
+    assert "Bucketed: true" in lines[at] and "SortMergeJoin" in above
+    assert "Exchange" not in above[: above.index("SortMergeJoin")]
+
+
+def test_common_successors_of_a_hub(spark):
+    # A made-up hub with 100,000 successors, each of which leads back to it and to the next one.
+    n = 100_000
+    ring = spark.range(1, n + 1).selectExpr(f"stack(3, 0L, id, id, 0L, id, id % {n} + 1) AS (src, dst)")
+    edges = ring.withColumn("weight", F.lit(1))
+    counts = graph_ops.common_neighbor_count(edges)
+    # The hub and a vertex share the next vertex; two neighbours on the ring share the hub.
+    assert {tuple(r) for r in counts.groupBy((F.col("src") == 0).alias("from_hub"), "n_common").count().collect()} == {(True, 1, n), (False, 1, 2 * n)}
+
+
+@pytest.mark.parametrize("seed", [3, 4])
+def test_common_successors_match_brute_force(spark, seed):
+    rng = np.random.default_rng(seed)
+    pairs = {(int(a) ** 2 // 30, int(b)) for a, b in rng.integers(0, 30, size=(260, 2))}
+    edges = spark.createDataFrame([(a, b, 1) for a, b in pairs], "src bigint, dst bigint, weight bigint")
+    after = {v: {b for a, b in pairs if a == v} for v in range(30)}
+    got = {(r.src, r.dst): r.common for r in graph_ops.common_neighbors(edges).collect()}
+    assert got == {(a, b): sorted(after[a] & after[b], reverse=True) for a, b in pairs}
+
+
 def test_leaderboard_and_lookup(spark, small_dir):
     ranked = (
         graph.airport_pagerank(spark, small_dir)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from quarry.functions.binary import be_int32, int32_be
 from quarry.operators import keyed as keyed_ops
 from quarry.plans import keyed
+from quarry.sources.tables import VersionedTable
 from tests.conftest import assert_same_rows, duck_rows
 
 CASES = [
@@ -74,16 +75,11 @@ def test_newest_write_wins_in_any_split(spark, tmp_path):
     puts = _puts(spark)
     whole = _decoded(keyed_ops.latest_cells(puts))
     assert whole == [(-2, "cf2", "cq2", 9, 5), (0, "cf1", "cq1", 7, 3), (1, "cf1", "CQ1", None, 4)]
-    store = keyed_ops.CellStore(spark, str(tmp_path / "t"), compact_every=2)
+    table = VersionedTable(spark, str(tmp_path / "t"))
     for part in [puts.filter("seq >= 3"), puts.filter("seq < 3"), puts]:
-        keyed.upsert_into(store, part)
-        assert store.exists()
-    assert _decoded(store.read()) == whole
-    # Two parts were folded into a base; the third is stored on its own.
-    assert store.bases.latest_version() == 2 and store.parts.latest_version() == 3
-    assert [p.name for p in (tmp_path / "t" / "parts" / "data").glob("3-*/family=cf1")] == ["family=cf1"]
-    store.compact()
-    assert _decoded(store.read()) == whole and store.bases.latest_version() == 3
+        merged = keyed_ops.upsert(table, part)
+    assert _decoded(merged) == whole and table.latest_version() == 3
+    assert _decoded(table.read(2)) == whole  # replayed puts changed nothing
 
 
 def test_histogram_files_split_and_sorted(spark, mid_dir):
