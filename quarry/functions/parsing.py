@@ -14,6 +14,9 @@ INTEGER_PATTERN = r"\A[+-]?[0-9]+\z"
 # A decimal number: digits with an optional fractional part, optionally signed.
 DECIMAL_PATTERN = r"\A[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)\z"
 
+# Any number, also with an exponent.
+NUMBER_PATTERN = r"\A[+-]?[0-9]+([.][0-9]+)?([eE][+-]?[0-9]+)?\z"
+
 
 def strip_one_cr(line: Column) -> Column:
     """Remove one trailing carriage return (``\\z`` is the absolute end)."""

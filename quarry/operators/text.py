@@ -104,6 +104,17 @@ def repeated_lines(lines: DataFrame, text: str = "value", line_id: str = "line_i
     )
 
 
+def line_statistics(lines: DataFrame, by: str, text: str = "value") -> DataFrame:
+    """Per ``by`` group: lines, word occurrences, characters, and characters of the longest line."""
+    length = F.length(text).cast("bigint")
+    return lines.groupBy(by).agg(
+        F.count(F.lit(1)).alias("n_lines"),
+        F.sum(F.regexp_count(text, F.lit(WORD_PATTERN)).cast("bigint")).alias("n_words"),
+        F.sum(length).alias("n_chars"),
+        F.max(length).alias("longest"),
+    )
+
+
 def distinct_words_estimate(lines: DataFrame, text: str = "value", lg_k: int = 16) -> DataFrame:
     """Exact occurrences and an HLL estimate of distinct words (one row).
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from quarry.operators import text
 from quarry.session import run_dir
+from quarry.sources.files import read_lines
 from quarry.sources.sinks import text_sink
 from quarry.sources.tables import read_table
 
@@ -94,6 +95,11 @@ words AS (
 )
 """
 
+def text_files_summary(spark: SparkSession, path: str, by: str = "source") -> DataFrame:
+    """Lines, words, characters and longest line of the text files in each ``by=...`` folder under ``path``."""
+    return text.line_statistics(read_lines(spark, path, folders=by), by)
+
+
 WORD_COUNT_SQL = f"""WITH {WORDS_CTE}
 SELECT word, count(*)::BIGINT AS n FROM words GROUP BY word"""
 

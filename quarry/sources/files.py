@@ -52,6 +52,11 @@ def read_headed_csv(spark: SparkSession, path: str, sep: str = ",") -> DataFrame
     return spark.read.option("header", "true").option("inferSchema", "true").option("sep", sep).csv(path)
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """One row (column ``value``) per line of the text files under ``path``."""
-    return spark.read.text(path)
+def read_lines(spark: SparkSession, path: str, folders: str | None = None) -> DataFrame:
+    """One row (column ``value``) per line of the text files under ``path``.
+
+    Lines end at a line feed, a carriage return, or both together.  If the
+    files lie in folders called ``name=value``, ``folders`` is that name, and
+    the value becomes a column of text.
+    """
+    return spark.read.schema(f"value string, {folders} string").text(path) if folders else spark.read.text(path)

@@ -80,3 +80,21 @@ def test_same_count_report_lists_highest_count_first(spark, small_dir):
     lines = [line for part in sorted(glob.glob(f"{folder}/part-*")) for line in open(part, encoding="utf-8")]
     counts = [int(line.split("\t")[0]) for line in lines]
     assert counts and counts == sorted(counts, reverse=True)
+
+
+def test_groups_of_one_count_come_highest_first(spark, mid_dir):
+    counts = [r.n for r in text.same_frequency_words(spark, mid_dir).collect()]
+    assert len(counts) > 5 and counts == sorted(counts, reverse=True)
+
+
+def test_white_space_around_lines(spark):
+    lines = spark.createDataFrame([(1, "a b \u2028"), (2, "\u00a0\ta b"), (3, "a\nb\n"), (4, "\u2028")], "line_id long, value string")
+    assert [tuple(r) for r in ops.repeated_lines(lines).collect()] == [("a b", 2, 1)]
+
+
+def test_text_file_folders(spark, tmp_path):
+    for folder, content in {"source=001": "one two\r\n\rlast", "source=b%2Fc": "\u00e9 x-y\n"}.items():
+        (tmp_path / folder).mkdir()
+        (tmp_path / folder / "part.txt").write_bytes(content.encode())
+    found = {tuple(r) for r in text.text_files_summary(spark, str(tmp_path)).collect()}
+    assert found == {("001", 3, 3, 11, 7), ("b/c", 1, 1, 5, 5)}
