@@ -11,9 +11,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.sources.tables import BucketedFiles, VersionedTable
+from quarry.sources.tables import BucketedFiles, VersionedTable, stored
 
 MISSING = "Missing"
+EARTH_RADIUS_KM = 6371
 PAGERANK_STATE_DDL = "id bigint, rank double, delta double, parts int"
 EDGE_SHARES_DDL = "src bigint, part int, dst bigint, share double"
 EDGES_PER_PART = 1 << 16  # a vertex with more edges has them in several parts
@@ -91,6 +92,58 @@ def common_neighbor_count(edges: DataFrame) -> DataFrame:
     return edges.join(counts, ["src", "dst"], "left").select("src", "dst", F.coalesce("n_common", F.lit(0)).cast("bigint").alias("n_common"))
 
 
+def clustering(vertices: DataFrame, edges: DataFrame) -> DataFrame:
+    """``[id, n_linked, n_triangles, clustering]``: how many of a vertex's neighbours are linked with one another.
+
+    Direction and self-loops do not count.  Each link is turned towards the end
+    with more neighbours; every triangle then has one link whose two ends lead
+    to its third vertex, and is found there once.
+    """
+    pairs = edges.filter("src <> dst").select(F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b")).distinct()
+    links = stored(pairs, "links")
+    degrees = links.select(F.explode(F.array("a", "b")).alias("id")).groupBy("id").agg(F.count(F.lit(1)).alias("n_linked"))
+    sized = links.join(degrees.toDF("a", "a_n"), "a").join(degrees.toDF("b", "b_n"), "b")
+    upwards = F.col("a_n") <= F.col("b_n")  # a is the smaller id, which decides between equal ones
+    turned = stored(sized.select(F.when(upwards, F.col("a")).otherwise(F.col("b")).alias("src"), F.when(upwards, F.col("b")).otherwise(F.col("a")).alias("dst")), "links")
+    corners = shared_successors(turned).select(F.explode(F.array("src", "dst", "common")).alias("id"))
+    triangles = corners.groupBy("id").agg(F.count(F.lit(1)).alias("n_triangles"))
+    zero = F.lit(0).cast("bigint")
+    counted = vertices.select("id").join(degrees, "id", "left").join(triangles, "id", "left").select(
+        "id", F.coalesce("n_linked", zero).alias("n_linked"), F.coalesce("n_triangles", zero).alias("n_triangles")
+    )
+    possible = F.col("n_linked") * (F.col("n_linked") - 1) / 2
+    return counted.withColumn("clustering", F.when(F.col("n_linked") >= 2, F.col("n_triangles") / possible))
+
+
+def great_circle_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Column:
+    """Distance between two places given in degrees, on a sphere of the Earth's mean radius."""
+    half_lat, half_lon = (F.radians(lat2 - lat1) / 2, F.radians(lon2 - lon1) / 2)
+    h = F.sin(half_lat) ** 2 + F.cos(F.radians(lat1)) * F.cos(F.radians(lat2)) * F.sin(half_lon) ** 2
+    return F.lit(2 * EARTH_RADIUS_KM) * F.asin(F.sqrt(F.least(h, F.lit(1.0))))
+
+
+def airline_networks(routes: DataFrame, places: DataFrame) -> DataFrame:
+    """Per airline: connections, those it alone flies, airports served, mean and greatest length.
+
+    ``places`` has one row per airport with ``id``, ``latitude`` and
+    ``longitude``; routes between other airports, and from one to itself, are
+    left out.  Route rows are reduced to distinct connections before any join.
+    """
+    flown = routes.filter("src_airport_id <> dst_airport_id").select("airline", F.col("src_airport_id").alias("src"), F.col("dst_airport_id").alias("dst")).distinct()
+    known = stored(
+        flown.join(places.toDF("src", "lat1", "lon1"), "src").join(places.toDF("dst", "lat2", "lon2"), "dst")
+        .select("airline", "src", "dst", great_circle_km(*[F.col(c) for c in ("lat1", "lon1", "lat2", "lon2")]).alias("km")),
+        "connections",
+    )
+    sizes = known.groupBy("airline").agg(F.count(F.lit(1)).alias("n_connections"), F.avg("km").alias("mean_km"), F.max("km").alias("longest_km"))
+    alone = known.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("n"), F.min("airline").alias("airline")).filter("n = 1")
+    sole = alone.groupBy("airline").agg(F.count(F.lit(1)).alias("n_sole"))
+    served = known.select("airline", F.explode(F.array("src", "dst")).alias("id")).distinct().groupBy("airline").agg(F.count(F.lit(1)).alias("n_airports"))
+    return sizes.join(sole, "airline", "left").join(served, "airline").select(
+        "airline", "n_connections", F.coalesce("n_sole", F.lit(0)).cast("bigint").alias("n_sole"), "n_airports", "mean_km", "longest_km"
+    )
+
+
 def triplets(edges: DataFrame, vertices: DataFrame) -> DataFrame:
     """Edges with name and country of both endpoints."""
     s = vertices.select(F.col("id").alias("src"), F.col("name").alias("src_name"), F.col("country").alias("src_country"))

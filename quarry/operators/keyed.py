@@ -15,7 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.functions.binary import be_int32
-from quarry.sources.tables import VersionedTable
+from quarry.operators.ranking import dealt_in_ranges, with_neighbor
+from quarry.sources.tables import VersionedTable, stored
 
 CELL = ["row_key", "family", "qualifier"]
 CELL_COLUMNS = ["row_key", "family", "qualifier", "value", "write_ts", "seq"]
@@ -67,6 +68,25 @@ def changed_cells(puts: DataFrame, since: Column) -> DataFrame:
     )
 
 
+def cell_periods(puts: DataFrame) -> DataFrame:
+    """``[row_key, family, qualifier, value, valid_from, valid_to]``: what each cell held, from when until when.
+
+    Of several puts to a cell at one time the last one counts.  A period starts
+    where the value differs from the one before, and ends with the next.
+    """
+    written = puts.groupBy(*CELL, "write_ts").agg(F.max_by(F.struct("value"), "seq").alias("_w")).select(*CELL, "write_ts", "_w.value")
+    order = [*CELL, "write_ts"]
+
+    def same_cell(other: str) -> Column:
+        return F.struct(*CELL).eqNullSafe(F.struct(*[F.col(f"{other}.{c}").alias(c) for c in CELL]))
+
+    before = with_neighbor(dealt_in_ranges(written, order), order, [*CELL, "value"], "_before")
+    goes_on = F.col("_before").isNotNull() & same_cell("_before") & F.col("value").eqNullSafe(F.col("_before.value"))
+    starts = stored(before.filter(~goes_on).drop("_before"), "cell_periods")
+    after = with_neighbor(starts, order, order, "_after", ahead=True)
+    return after.select(*CELL, "value", F.col("write_ts").alias("valid_from"), F.when(same_cell("_after"), F.col("_after.write_ts")).alias("valid_to"))
+
+
 def column_cells(cells: DataFrame, family: str | None = None, qualifier: str | None = None) -> DataFrame:
     """Cells of one family and/or qualifier, matched exactly."""
     out = cells

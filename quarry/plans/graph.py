@@ -183,6 +183,17 @@ def common_neighbor_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph.common_neighbor_count(stored(_edges(spark, data_dir), "edges"))
 
 
+def airport_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each airport's neighbours are linked with one another, to tell hubs from meshed regions."""
+    return graph.clustering(_vertices(spark, data_dir), _edges(spark, data_dir))
+
+
+def airline_network_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many connections and airports each airline serves, which it alone flies, and how far they reach."""
+    places = read_table(spark, data_dir, "airports").select(F.col("airport_id").alias("id"), "latitude", "longitude").dropDuplicates(["id"])
+    return graph.airline_networks(_routes(spark, data_dir), places)
+
+
 def route_triplets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Edges with both endpoints' names and countries."""
     return graph.triplets(_edges(spark, data_dir), _vertices(spark, data_dir))
@@ -339,6 +350,28 @@ SELECT e.src, e.dst, e.weight,
        coalesce(d.name, 'Missing') AS dst_name, coalesce(d.country, 'Missing') AS dst_country
 FROM edges e LEFT JOIN listed s ON s.id = e.src LEFT JOIN listed d ON d.id = e.dst"""
 
+CLUSTERING_SQL = f"""WITH {EDGES_CTE},
+ends AS (SELECT src AS id FROM edges UNION SELECT dst FROM edges UNION SELECT id FROM listed),
+links AS (SELECT src AS a, dst AS b FROM edges WHERE src <> dst UNION SELECT dst, src FROM edges WHERE src <> dst),
+n AS (SELECT a AS id, count(*)::BIGINT AS n FROM links GROUP BY a),
+t AS (SELECT x.a AS id, count(*)::BIGINT AS t FROM links x JOIN links y ON x.a = y.a AND x.b < y.b JOIN links z ON z.a = x.b AND z.b = y.b GROUP BY 1)
+SELECT id, coalesce(n, 0)::BIGINT AS n_linked, coalesce(t, 0)::BIGINT AS n_triangles,
+       CASE WHEN n >= 2 THEN coalesce(t, 0) / (n * (n - 1) / 2) END AS clustering
+FROM ends LEFT JOIN n USING (id) LEFT JOIN t USING (id)"""
+
+AIRLINE_NETWORKS_SQL = """
+WITH places AS (SELECT airport_id AS id, any_value(radians(latitude)) AS lat, any_value(radians(longitude)) AS lon FROM airports GROUP BY 1),
+c AS (
+  SELECT DISTINCT airline, s.id AS src, d.id AS dst,
+         6371 * acos(greatest(-1, least(1, sin(s.lat) * sin(d.lat) + cos(s.lat) * cos(d.lat) * cos(s.lon - d.lon)))) AS km
+  FROM routes JOIN places s ON s.id = src_airport_id JOIN places d ON d.id = dst_airport_id WHERE s.id <> d.id
+),
+shared AS (SELECT *, count(*) OVER (PARTITION BY src, dst) AS airlines FROM c)
+SELECT airline, count(*)::BIGINT AS n_connections, count(*) FILTER (WHERE airlines = 1)::BIGINT AS n_sole,
+       (SELECT count(DISTINCT p) FROM (SELECT src AS p FROM c x WHERE x.airline = shared.airline UNION ALL SELECT dst FROM c x WHERE x.airline = shared.airline))::BIGINT AS n_airports,
+       avg(km) AS mean_km, max(km) AS longest_km
+FROM shared GROUP BY airline"""
+
 COUNTRY_PAIR_ROUTES_SQL = f"""WITH {EDGES_CTE}
 SELECT s.country AS src_country, d.country AS dst_country, sum(weight)::BIGINT AS n_routes, count(*)::BIGINT AS n_pairs
 FROM edges e JOIN listed s ON s.id = e.src JOIN listed d ON d.id = e.dst GROUP BY 1, 2"""

@@ -80,6 +80,11 @@ def keyed_table_changes(spark: SparkSession, data_dir: str, since: str = SECOND_
     return keyed.changed_cells(_puts(spark, data_dir), F.lit(since).cast("timestamp_ntz"))
 
 
+def cell_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which value every cell held, from when until when; an open end marks the current value."""
+    return keyed.cell_periods(_puts(spark, data_dir))
+
+
 def cell_write_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct writes and first and last write time of every cell."""
     return keyed.write_statistics(_puts(spark, data_dir))
@@ -122,6 +127,18 @@ SELECT l.row_key, l.family, l.qualifier, CASE WHEN e.row_key IS NULL THEN 'added
 FROM latest l LEFT JOIN earlier e USING (row_key, family, qualifier)
 WHERE e.row_key IS NULL OR e.value IS DISTINCT FROM l.value"""
 
+CELL_HISTORY_SQL = """
+WITH written AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY row_key, family, qualifier, write_ts ORDER BY seq DESC) AS r FROM cell_puts) WHERE r = 1
+),
+marked AS (
+  SELECT *, row_number() OVER w = 1 OR value IS DISTINCT FROM lag(value) OVER w AS starts
+  FROM written WINDOW w AS (PARTITION BY row_key, family, qualifier ORDER BY write_ts)
+)
+SELECT row_key, family, qualifier, value, write_ts AS valid_from,
+       lead(write_ts) OVER (PARTITION BY row_key, family, qualifier ORDER BY write_ts) AS valid_to
+FROM marked WHERE starts"""
+
 SCAN_CF1_CQ1_SQL = f"""WITH {LATEST_CELLS_CTE}
 SELECT {_int32_sql('row_key')} AS key, {_int32_sql('value')} AS value FROM latest
 WHERE family = 'cf1' AND qualifier = 'cq1'"""

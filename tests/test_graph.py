@@ -26,6 +26,7 @@ CASES = [
     (graph.airport_graph_job, graph.COMMON_NEIGHBORS_SQL),
     (graph.fewest_flights_from_airport, graph.FEWEST_FLIGHTS_SQL),
     (graph.airport_pagerank_ten_rounds, graph.PAGERANK_TEN_ROUNDS_SQL),
+    (graph.airport_clustering, graph.CLUSTERING_SQL),
 ]
 
 
@@ -36,6 +37,12 @@ def test_matches_sql(spark, request, which, query, sql):
     assert_same_rows(query(spark, data_dir).collect(), duck_rows(data_dir, sql), rel=1e-9)
 
 
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
+def test_airline_networks_match_sql(spark, request, which):
+    data_dir = request.getfixturevalue(which)  # the statement's formula for distances is less exact for short ones
+    assert_same_rows(graph.airline_network_report(spark, data_dir).collect(), duck_rows(data_dir, graph.AIRLINE_NETWORKS_SQL), rel=1e-6)
+
+
 def _delta_pagerank(ids, edges, tol, reset=0.15, weighted=False):
     """Plain NumPy version of the delta-propagation recurrence, for comparison."""
     index = {v: i for i, v in enumerate(ids)}

@@ -22,6 +22,7 @@ CASES = [
     (keyed.keyed_merge_batches, keyed.LATEST_CELLS_SQL),
     (keyed.cell_write_counts, keyed.WRITE_COUNTS_SQL),
     (keyed.hot_row_keys, keyed.HOT_ROW_KEYS_SQL),
+    (keyed.cell_history, keyed.CELL_HISTORY_SQL),
     (keyed.keyed_table_changes, keyed.TABLE_CHANGES_SQL),
 ]
 
