@@ -3,10 +3,11 @@
 A block of text that repeats a licence's wording compresses much better when
 the licence is known.  Candidate blocks are runs of words about as long as a
 notice, wherever one of the notice's longer words stands; line breaks, comment
-marks, punctuation and letter case do not matter.  A block counts if its wording
-is close to the notice's and the notice as a raw zstandard dictionary saves enough.
-Short notices must name the licence and its version but may word the rest
-otherwise; a few words hardly compress, so their saving is only reported.
+marks, punctuation and letter case do not matter.  A block is compressed with and
+without the notice as a raw zstandard dictionary and must save enough; where
+several notices fit, the one that takes most bytes off wins.  Its wording is then
+compared word by word.  Short notices must name the licence and its version but
+may word the rest otherwise.
 """
 
 from __future__ import annotations
@@ -40,6 +41,12 @@ NAMES = [
     ("BSD-3-Clause", "3 Clause BSD [License]"),
     ("BSD-2-Clause", "BSD 2 Clause [License]"),
     ("BSD-2-Clause", "2 Clause BSD [License]"),
+    ("MPL-2.0", "Mozilla Public License [version] [v] 2.0"),
+    ("MPL-2.0", "MPL [version] [v] 2.0"),
+    ("ISC", "ISC License"),
+    ("CC0-1.0", "CC0 [version] 1.0 [Universal]"),
+    ("CC0-1.0", "Creative Commons Zero [v] 1.0 [Universal]"),
+    ("Unlicense", "Unlicense"),
     *((f"CC-{short}-4.0", f"CC {short} 4.0") for short in ("BY", "BY-NC", "BY-SA")),
     ("CC-BY-4.0", "Creative Commons Attribution 4.0 [International] [License]"),
     ("CC-BY-NC-4.0", "Creative Commons Attribution-NonCommercial 4.0 [International] [License]"),
@@ -78,6 +85,14 @@ OR CONDITIONS OF ANY KIND, either express or implied."""),
     ("BSD-3-Clause", f"""{_BSD_2} 3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or
 promote products derived from this software without specific prior written permission."""),
 ]
+TEXTS += [
+    ("MPL-2.0", """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not
+distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/."""),
+    ("ISC", """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted,
+provided that the above copyright notice and this permission notice appear in all copies."""),
+    ("CC0-1.0", "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work"),
+    ("Unlicense", "This is free and unencumbered software released into the public domain. Anyone is free to copy, modify, publish"),
+]
 NOTICES = [
     *((name, phrase.format(text)) for name, text in NAMES for phrase in PHRASES),
     ("MIT", "Licensed under MIT"),
@@ -85,13 +100,23 @@ NOTICES = [
     *((name, f"SPDX-License-Identifier: {name}") for name in sorted({name for name, _ in NAMES + TEXTS})),
     *TEXTS,
 ]
-CUES = (b"licens", b"permission", b"free software", b"redistribution", b"gpl", b"general public", b"apache", b"creative commons", b"cc by", b"cc-by")
+CUES = (b"licens", b"permission", b"free software", b"redistribution", b"gpl", b"general public", b"apache", b"creative commons", b"cc by", b"cc-by", b"cc0", b"mozilla", b"mpl", b"public domain", b"neighboring rights")
 MIN_SAVING = 0.25
+# Short forms are compressed as what they stand for, since a few letters cannot be made shorter.
+SPELLED_OUT = {
+    b"gpl": b"gnu general public license",
+    b"lgpl": b"gnu lesser general public license",
+    b"agpl": b"gnu affero general public license",
+    b"mpl": b"mozilla public license",
+    b"cc": b"creative commons",
+}
 MAX_DIFFERENCE = 0.1  # of a longer text's words
 SHORT = 15  # shorter notices must have all words outside brackets
 MAX_BETWEEN = 2  # other words inside a short notice
 # Words that turn a notice into that of another licence.
 OTHER = {"lesser", "affero", "nc", "noncommercial", "nd", "noderivatives", "noderivs", "sa", "sharealike"}
+# Words that, up to three words before a notice in its sentence, deny it.
+DENIALS = {b"not", b"never", b"cannot", b"isn", b"wasn", b"aren"}
 ANCHOR_CHARS = 7  # words from this length on show where a notice may stand
 
 # A run of letters, or a number without its closing ".0"; "v3" is two words, and so is "GPLv3" before its "3".
@@ -105,6 +130,10 @@ def _lowered(text: bytes) -> bytes:
     return text.lower().replace(b"licenc", b"licens")
 
 
+def _spelled_out(words: list[bytes]) -> bytes:
+    return b" ".join(SPELLED_OUT.get(word, word) for word in words)
+
+
 @dataclass(frozen=True)
 class Notice:
     """A customary notice of a licence and what it takes to recognise it."""
@@ -146,7 +175,7 @@ class Notice:
 
     @cached_property
     def compressor(self) -> zstandard.ZstdCompressor:
-        known = zstandard.ZstdCompressionDict(b" ".join(self.words), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+        known = zstandard.ZstdCompressionDict(_spelled_out(self.words), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
         return zstandard.ZstdCompressor(dict_data=known, **PLAIN)
 
     def confirms(self, differences: list[str]) -> bool:
@@ -158,6 +187,7 @@ class Notice:
 
 
 PLAIN = {"write_content_size": False, "level": 19}
+FRAME_BYTES = len(zstandard.ZstdCompressor(**PLAIN).compress(b""))  # in every result, whatever the text
 
 
 @lru_cache(maxsize=1)
@@ -192,7 +222,7 @@ def compare_wording(words: list[bytes], notice: list[bytes], needed: frozenset[b
 
 
 def _places(words: list[bytes], notice: Notice, anchors: dict[bytes, list[int]], alone: zstandard.ZstdCompressor) -> list[tuple]:
-    """First and last word, saving and wording differences of every place where a notice is confirmed."""
+    """First and last word, share and number of bytes saved, and wording differences of every place where a notice is confirmed."""
     found, done, room = [], 0, notice.room
     for start in sorted({at - offset for word, offset in notice.anchors for at in anchors.get(word, ())}):
         first = max(done, start - room)
@@ -206,16 +236,16 @@ def _places(words: list[bytes], notice: Notice, anchors: dict[bytes, list[int]],
             again = compare_wording(whole, notice.words, notice.needed)
             if len(again[2]) < len(differences) and notice.confirms(again[2]):
                 first, block, (a, b, differences) = first + a, whole, again
-            text = b" ".join(block[a:b])
-            saving = 1 - len(notice.compressor.compress(text)) / len(alone.compress(text))
-            if saving >= MIN_SAVING or len(notice.words) < SHORT:
+            text = _spelled_out(block[a:b])
+            plain, known = len(alone.compress(text)) - FRAME_BYTES, len(notice.compressor.compress(text)) - FRAME_BYTES
+            if plain - known >= MIN_SAVING * plain:
                 done = first + b
-                found.append((first + a, done, saving, differences))
+                found.append((first + a, done, 1 - known / plain, plain - known, differences))
     return found
 
 
 def notices_in(text: bytes) -> list[dict]:
-    """Confirmed notices of a text, by the line on which they begin; of overlapping ones, the longest."""
+    """Confirmed notices of a text, by the line on which they begin; of overlapping ones, the one that saves most bytes."""
     lowered = _lowered(text)
     if not any(cue in lowered for cue in CUES):
         return []
@@ -226,17 +256,20 @@ def notices_in(text: bytes) -> list[dict]:
     for at, word in enumerate(words):
         if word in anchor_words:
             anchors[word].append(at)
-    places = [(a, b, notice.license, saving, differences) for notice in notices for a, b, saving, differences in _places(words, notice, anchors, alone)]
+    places = [(a, b, notice.license, *rest) for notice in notices for a, b, *rest in _places(words, notice, anchors, alone)]
     kept: list[tuple] = []
     for place in sorted(places, key=lambda place: place[:2]):
         if words[place[0]] in (b"or", b"and") and (not kept or not 0 <= place[0] - kept[-1][1] <= MAX_BETWEEN):
             continue
         if not kept or place[0] >= kept[-1][1]:
             kept.append(place)
-        elif (place[1] - place[0], place[3]) > (kept[-1][1] - kept[-1][0], kept[-1][3]):
+        elif place[4] > kept[-1][4]:
             kept[-1] = place
     found, line, read = [], 0, 0
-    for a, _, name, saving, differences in kept:
+    for a, _, name, saving, _, differences in kept:
+        before = max(0, a - 3)
+        if any(words[at] in DENIALS and b"." not in lowered[spots[at][1] : spots[a][1]] for at in range(before, a)):
+            continue
         line, read = line + lowered.count(b"\n", read, spots[a][1]), spots[a][1]
         found.append(dict(zip(FOUND.names, (name, line, saving, differences))))
     return found

@@ -221,6 +221,17 @@ def test_licence_notices_inside_long_lines_and_over_several():
          " the Free Software Foundation; either version 2 of the License, or any later version.", ["GPL-2.0"]),
         ("This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public\n"
          "License as published by the Free Software Foundation; either version 2.1 of the License", ["LGPL-2.1"]),
+        ("Licensed under the Mozilla Public License, version 2.0.", ["MPL-2.0"]),
+        ("/* This Source Code Form is subject to the terms of the Mozilla Public\n * License, v. 2.0. If a copy of the MPL was not distributed\n"
+         " * with this file, You can obtain one at https://mozilla.org/MPL/2.0/. */", ["MPL-2.0"]),
+        ("Released under the ISC License", ["ISC"]),
+        ("Permission to use, copy, modify, and distribute this software for any\npurpose with or without fee is hereby granted, provided that the\n"
+         "above copyright notice and this permission notice appear in all copies.", ["ISC"]),
+        ("This data is released under CC0 1.0 Universal.", ["CC0-1.0"]),
+        ("This is free and unencumbered software released into the public domain.\nAnyone is free to copy, modify, publish, use it.", ["Unlicense"]),
+        ("This file is not licensed under the MIT License.", []),
+        ("It was never released under the Apache License, Version 2.0", []),
+        ("A warranty is not given. Licensed under the MIT License.", ["MIT"]),
         ("Licensed under CC BY-NC-SA 4.0.", []),
         ("Licensed under the Apache License, Version 1.1", []),
         ("She studied at MIT and has a driving licence.", []),
