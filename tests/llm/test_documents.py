@@ -88,6 +88,16 @@ def test_components_of_a_long_chain(spark):
     assert found == {**dict.fromkeys(range(61), 0), 100: 100, 101: 100}
 
 
+def test_longest_matches_name_item_and_places():
+    ws = [w.encode() for w in WORDS]
+    needles = decontaminate.Needles([("a", ws[:40]), ("b", ws[20:60]), ("short", ws[5:8]), ("none", [])])
+    text = b" ".join([b"other", *ws[3:45], b"other", *ws[:9]])
+    (n_words, matches), (none, empty) = needles.search([text, b""])
+    found = {(m["item"], m["first"], m["end"], m["item_first"]) for m in matches}
+    assert found == {("a", 1, 38, 3), ("b", 18, 43, 0), ("short", 3, 6, 0), ("short", 49, 52, 0)}
+    assert (n_words, none, empty) == (53, 0, [])
+
+
 @pytest.mark.parametrize("block_bytes", [1 << 20, 200])
 def test_benchmark_passages(spark, docs, block_bytes):
     items = [("b1", " ".join(BASE[95:140]).upper()), ("b2", "Line, one!"), ("b3", None), ("b4", "w1 w1 w1 nowhere"), ("b5", " ".join(BASE[120:170]))]
@@ -99,7 +109,7 @@ def test_benchmark_passages(spark, docs, block_bytes):
             windows.setdefault(tuple(ws[at : at + 10]), set()).add(item)
     blocks = decontaminate.share_benchmark(spark.createDataFrame(items, "item_id string, text string"), block_bytes)
     assert (len(blocks) > 1) == (block_bytes == 200)
-    found = decontaminate.find_passages(docs, blocks).select("doc_id", "n_words", decontaminate.covered("spans").alias("hit"), "items").collect()
+    found = decontaminate.find_passages(docs, blocks).select("doc_id", "n_words", decontaminate.covered("matches").alias("hit"), "items").collect()
     assert len(found) == len(TEXTS)
     for row in found:
         ws, hit, names = word.findall((TEXTS[row.doc_id] or "").lower()), set(), set()
