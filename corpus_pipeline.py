@@ -13,28 +13,31 @@ from quarry.sources.tables import read_table
 
 
 def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that pass the quality rules, the line model being trained on the labelled ones."""
+    """Documents that pass the quality rules, the line model being trained on the labelled ones.
+
+    Null and empty texts fail the rules; repeated rows are judged alike.
+    """
     lines = quality.labelled_lines(docs, read_table(spark, sf_dir, "labels"))
     return quality.kept_documents(docs, quality.train_line_model(lines))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near-duplicates."""
+    """One document of each group of near-duplicates; repeated rows are such a group, and so are all texts without words."""
     return near_duplicates.one_of_each(docs)
 
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that hold no passage of a benchmark item."""
+    """Documents that hold no passage of a benchmark item; null and empty texts hold none."""
     return decontaminate.without_passages(docs, decontaminate.share_benchmark(read_table(spark, sf_dir, "benchmark")))
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents with personal data masked, and their length counted anew."""
+    """Documents with personal data masked, and their length counted anew; a null text stays null, and so does its length."""
     return personal_data.mask_personal_data(docs).withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The place of every document's tokens in training sequences."""
+    """The place of every document's tokens in training sequences; a null or empty text takes up its end token."""
     return packing.packed_documents(spark, docs)
 
 

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.components import connected_components
-from quarry.llm.texts import stored, text_slices
+from quarry.llm.texts import free_name, stored, text_slices
 from quarry.sources.tables import read_table
 
 SHINGLE_WORDS = 4
@@ -178,10 +178,11 @@ def one_of_each(docs: DataFrame) -> DataFrame:
     Rows are told apart by a number of their own, so ids may repeat or be
     missing; a row without an id stays only if its whole group has none.
     """
-    numbered = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
-    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")).alias("first")
-    kept = _grouped(numbered, "_row").groupBy("component_id").agg(first).select("first._row")
-    return numbered.join(kept, "_row", "left_semi").select(docs.columns)
+    row = free_name(docs, "_row")
+    numbered = stored(docs.withColumn(row, F.monotonically_increasing_id()), "numbered-documents")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", row)).alias("first")
+    kept = _grouped(numbered, row).groupBy("component_id").agg(first).select(f"first.{row}")
+    return numbered.join(kept, row, "left_semi").select(docs.columns)
 
 
 def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:

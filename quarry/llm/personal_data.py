@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from quarry.llm.texts import free_name
 from quarry.sources.tables import read_table
 
 CONTEXT_CHARS = 40
@@ -119,11 +120,12 @@ def mask_personal_data(docs: DataFrame) -> DataFrame:
     """
     first = [kind for kind in KINDS if kind.score < MIN_SCORE]
     then = [kind for name in ("email", "phone") for kind in KINDS if kind.name == name]
+    parts, masks = free_name(docs, "_parts"), free_name(docs, "_masks")
     for kind in [*first, *then, *(kind for kind in KINDS if kind not in first + then)]:
-        masked = f"transform(_p.found, (m, i) -> IF(({kind.check}) AND {_score(kind, '_p')} >= {MIN_SCORE}, '<{kind.name.upper()}>', m))"
-        joined = F.expr("array_join(transform(_p.gaps, (gap, i) -> concat(gap, coalesce(get(_masks, i), ''))), '')")
-        docs = docs.withColumn("_p", _parted(kind, "text")).withColumn("_masks", F.expr(masked))
-        docs = docs.withColumn("text", F.when(F.size("_masks") > 0, joined).otherwise(F.col("text"))).drop("_p", "_masks")
+        masked = f"transform({parts}.found, (m, i) -> IF(({kind.check}) AND {_score(kind, parts)} >= {MIN_SCORE}, '<{kind.name.upper()}>', m))"
+        joined = F.expr(f"array_join(transform({parts}.gaps, (gap, i) -> concat(gap, coalesce(get({masks}, i), ''))), '')")
+        docs = docs.withColumn(parts, _parted(kind, "text")).withColumn(masks, F.expr(masked))
+        docs = docs.withColumn("text", F.when(F.size(masks) > 0, joined).otherwise(F.col("text"))).drop(parts, masks)
     return docs
 
 

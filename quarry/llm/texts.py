@@ -63,6 +63,14 @@ def covered_by(starts: np.ndarray, length: int | np.ndarray, total: int) -> np.n
     return np.cumsum(edges[:-1]) > 0
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, with as many underscores after it as make it unlike every column of ``df``."""
+    taken = {column.lower() for column in df.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def stored(df: DataFrame, job: str) -> DataFrame:
     """``df`` written once to the shared folder and read back.
 
