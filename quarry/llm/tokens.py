@@ -13,7 +13,7 @@ from pyspark.sql import SparkSession
 
 END_ID = 0  # closes every document
 CACHED_CHARS = 64  # longer runs without white space are encoded each time
-CACHED_CHUNKS = 350_000  # in each of a process's two cache generations
+CACHED_CHUNKS = 120_000  # in each of a process's two cache generations
 
 # White space as Unicode defines it, which is what the tokenizer's own splitting pattern uses.
 RARE_SPACES = "\t\v\f\r\x85\xa0" + "".join(map(chr, [0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]))
