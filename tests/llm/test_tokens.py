@@ -84,3 +84,30 @@ def test_similar_lengths_share_sequences(histogram):
     sequences, tokens = sum(n for n, _ in patterns), sum(length * n for length, n in histogram.items())
     assert sequences >= 20 and tokens >= 0.95 * 1024 * sequences
     assert {length: sum(n * lengths.count(length) for n, lengths in patterns) for length in histogram} == histogram
+
+
+@pytest.mark.parametrize("histogram", [{513: 1000}, {700: 1000, 30: 5}, {1023: 500}, {600: 90, 500: 40, 450: 300, 7: 11}])
+def test_pieces_are_cut_rather_than_leave_much_room(histogram):
+    patterns = packing.fill_gaps(packing.packing_patterns(histogram, 1024), 1024)
+    assert all(sum(part for part, _ in parts) <= 1024 for _, parts in patterns)
+    sequences, tokens = sum(n for n, _ in patterns), sum(length * n for length, n in histogram.items())
+    assert sum(n * part for n, parts in patterns for part, _ in parts) == tokens >= 0.93 * 1024 * sequences
+
+
+def test_cut_pieces_hold_every_token_once(spark):
+    # Made-up ids: pieces of 40 and 33 tokens in sequences of 64 leave much room unless some are cut.
+    ids = {i: np.arange(i, i + (40 if i % 3 else 33), dtype="<u4").tobytes() for i in range(300)}
+    rows = [(i, 0, len(piece) // 4, zlib.crc32(piece), len(piece) // 4, piece) for i, piece in ids.items()]
+    pieces = spark.createDataFrame(rows, packing.PIECE_SCHEMA + ", ids binary").repartition(5)
+    packed = packing.pack(pieces, 64).orderBy("sequence_id", "offset").collect()
+    filled, found = {}, {}
+    for row in packed:
+        assert row.offset == filled.get(row.sequence_id, 0) and zlib.crc32(row.ids) == row.ids_crc32
+        assert len(row.ids) == 4 * row.length
+        filled[row.sequence_id] = row.offset + row.length
+        found.setdefault(row.doc_id, {})[row.start] = row.ids
+    assert {i: b"".join(parts[at] for at in sorted(parts)) for i, parts in found.items()} == ids
+    assert max(filled.values()) <= 64 and sum(filled.values()) >= 0.93 * 64 * len(filled)
+    without = packing.pack(pieces, 64, keep_ids=False)
+    assert "ids" not in without.columns
+    assert sum(r.length for r in without.collect()) == sum(filled.values())
