@@ -7,6 +7,8 @@ later run resumes from its checkpoint and processes only new files.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,17 +25,21 @@ def _source(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def _largest(value: str, *keys: str) -> Callable[[DataFrame], DataFrame]:
+    """Reduces logged counts, which only grow, to the newest one of each key."""
+    return lambda log: log.groupBy(*keys).agg(F.max(value).alias(value))
+
+
 def word_counts_stream(spark: SparkSession, source: str, state_dir: str) -> DataFrame:
     """Word counts of a stream of text lines (column ``value``)."""
-    log = run_changes(spark, text.word_count(file_stream(spark, source)), state_dir, WORD_COUNTS_DDL, "word_counts")
-    return log.groupBy("word").agg(F.max("n").alias("n"))
+    updates = text.word_count(file_stream(spark, source))
+    return run_changes(spark, updates, state_dir, WORD_COUNTS_DDL, "word_counts", _largest("n", "word"))
 
 
 def edge_weights_stream(spark: SparkSession, source: str, state_dir: str) -> DataFrame:
     """Directed edge weights of a stream of route rows."""
     updates = graph.route_edges(file_stream(spark, source))
-    log = run_changes(spark, updates, state_dir, EDGE_WEIGHTS_DDL, "edge_weights")
-    return log.groupBy("src", "dst").agg(F.max("weight").alias("weight"))
+    return run_changes(spark, updates, state_dir, EDGE_WEIGHTS_DDL, "edge_weights", _largest("weight", "src", "dst"))
 
 
 def item_counts_stream(spark: SparkSession, source: str, state_dir: str) -> DataFrame:
@@ -58,8 +64,7 @@ def item_counts_stream(spark: SparkSession, source: str, state_dir: str) -> Data
         .groupBy("item")
         .agg(F.count(F.lit(1)).alias("freq"))
     )
-    log = run_changes(spark, updates, state_dir, ITEM_COUNTS_DDL, "item_counts")
-    counts = log.groupBy("item").agg(F.max("freq").alias("freq"))
+    counts = run_changes(spark, updates, state_dir, ITEM_COUNTS_DDL, "item_counts", _largest("freq", "item"))
     total = counts.filter(F.col("item").isNull()).select(F.col("freq").alias("n_baskets"))
     # One row at most: the basket total.
     return (
@@ -76,8 +81,7 @@ def cell_upsert_stream(spark: SparkSession, source: str, state_dir: str) -> Data
     state store holds the winning put of every cell.
     """
     updates = keyed.latest_cells(file_stream(spark, source))
-    log = run_changes(spark, updates, state_dir, keyed.CELL_DDL, "cell_upsert")
-    return keyed.latest_cells(log)
+    return run_changes(spark, updates, state_dir, keyed.CELL_DDL, "cell_upsert", keyed.latest_cells)
 
 
 def streaming_word_count(spark: SparkSession, data_dir: str) -> DataFrame:

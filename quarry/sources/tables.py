@@ -110,9 +110,13 @@ class VersionedTable:
     def has_version(self, version: int) -> bool:
         return version in self._markers()
 
-    def read_all(self, schema: str) -> DataFrame:
-        """Rows of every committed version together in one scan, for change logs."""
-        paths = [self._data(v, a) for v, a in sorted(self._markers().items())]
+    def versions(self, after: int = -1) -> list[int]:
+        """The committed versions newer than ``after``, oldest first."""
+        return sorted(v for v in self._markers() if v > after)
+
+    def read_all(self, schema: str, after: int = -1) -> DataFrame:
+        """Rows of every committed version newer than ``after`` together in one scan, for change logs."""
+        paths = [self._data(v, self._attempts[v]) for v in self.versions(after)]
         return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
 
     def read(self, version: int | None = None, schema: str | None = None) -> DataFrame:

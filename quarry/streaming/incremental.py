@@ -13,7 +13,9 @@ are appended, under the micro-batch number, to a write-once change log (a
   logged just before the stop is not logged twice.
 
 A batch therefore writes only what it changed, never the whole table, and the
-current table is the newest logged value of every key (``latest``).  Runs use
+current table is the newest logged value of every key.  Once enough batches
+have gathered, that table is stored as a snapshot, so reading costs the newest
+snapshot and a few batches, however long the stream has been running.  Runs use
 ``availableNow``: process everything present, then stop; schedule the job to
 keep the table current.  On a cluster, set the RocksDB state store provider
 for large key sets.
@@ -21,10 +23,14 @@ for large key sets.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from quarry.sources.tables import VersionedTable
 
+SNAPSHOT_BATCHES = 20  # logged batches after which a run stores the whole table anew
+
 
 def _is_file(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
@@ -49,12 +55,33 @@ def file_stream(spark: SparkSession, path: str, max_files_per_trigger: int | Non
     return reader.parquet(path)
 
 
-def run_changes(spark: SparkSession, updates: DataFrame, state_dir: str, schema: str, query_name: str) -> DataFrame:
-    """Run a streaming aggregation until no input is left, logging changed rows.
+def current_table(spark: SparkSession, state_dir: str, schema: str, newest: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The newest value of every key: the last snapshot and the changes logged since.
 
-    ``updates`` is a streaming aggregation whose columns match ``schema``.
-    Returns every logged row (all batches) for the caller to reduce to the
-    newest value per key.
+    Snapshot ``n`` holds all batches up to number ``n``.  A run that stops
+    before it is committed leaves the previous one and the log in place.
+    """
+    log, snapshots = VersionedTable(spark, f"{state_dir}/changes"), VersionedTable(spark, f"{state_dir}/snapshots")
+    base = snapshots.latest_version()
+    if base is None:
+        table, since = newest(log.read_all(schema)), log.versions()
+    else:
+        since = log.versions(after=base)
+        table = newest(snapshots.read(base, schema).unionByName(log.read_all(schema, after=base))) if since else snapshots.read(base, schema)
+    if len(since) < SNAPSHOT_BATCHES:
+        return table
+    snapshots.commit(table, since[-1])
+    return snapshots.read(since[-1], schema)
+
+
+def run_changes(
+    spark: SparkSession, updates: DataFrame, state_dir: str, schema: str, query_name: str, newest: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Run a streaming aggregation until no input is left, logging changed rows; returns the current table.
+
+    ``updates`` is a streaming aggregation whose columns match ``schema``, and
+    ``newest`` reduces logged rows to the newest value of each key, with the
+    same columns.
     """
     log = VersionedTable(spark, f"{state_dir}/changes")
 
@@ -75,7 +102,7 @@ def run_changes(spark: SparkSession, updates: DataFrame, state_dir: str, schema:
         .start()
     )
     query.awaitTermination()
-    return log.read_all(schema)
+    return current_table(spark, state_dir, schema, newest)
 
 
 def run_to_files(rows: DataFrame, path: str, checkpoint: str, query_name: str) -> None:

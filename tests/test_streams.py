@@ -8,6 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from quarry.plans import graph, keyed, streams, text
+from quarry.sources.tables import VersionedTable
+from quarry.streaming import incremental
 from tests.conftest import assert_same_rows, duck_rows
 
 CASES = [
@@ -75,6 +77,24 @@ def test_cell_upsert_resume(spark, small_dir, tmp_path):
     assert_same_rows(final.collect(), duck_rows(small_dir, keyed.LATEST_CELLS_SQL))
 
 
+@pytest.mark.parametrize("batches", [1, 2, 20])
+def test_snapshots_replace_the_log(spark, odd_dir, tmp_path, monkeypatch, batches):
+    monkeypatch.setattr(incremental, "SNAPSHOT_BATCHES", batches)
+    folder = str(tmp_path)
+    write = _split_copy(spark, odd_dir, "cell_puts", folder, 4)
+    held = []
+    for part in range(4):
+        write(part)
+        held.append(streams.cell_upsert_stream(spark, f"{folder}/input", f"{folder}/state"))
+    expected = duck_rows(odd_dir, keyed.LATEST_CELLS_SQL)
+    assert_same_rows(held[-1].collect(), expected)
+    assert_same_rows(streams.cell_upsert_stream(spark, f"{folder}/input", f"{folder}/state").collect(), expected)
+    assert held[0].count() <= len(expected)  # earlier results stay readable
+    logged = VersionedTable(spark, f"{folder}/state/changes").versions()
+    snapshots = VersionedTable(spark, f"{folder}/state/snapshots").versions()
+    assert snapshots == logged[batches - 1 :: batches]
+
+
 def test_item_stream_sets_aside_invalid_lines_once(spark, odd_dir, tmp_path):
     folder = str(tmp_path)
     write = _split_copy(spark, odd_dir, "basket_lines", folder, 2)
