@@ -6,7 +6,8 @@ pattern is more than one bit from an anchor.  The pattern midway between two
 halves is within one bit of both, and the anchor nearest to it within two; so
 if every fingerprint goes to all anchors within two bits (one for the covering
 radius, one for its share of the difference), each pair meets at some anchor.
-Only fingerprints that meet are compared.
+Only fingerprints that meet are compared; where very many do, they must also
+agree in a block of the other half.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ from quarry.sources.tables import read_table
 SHINGLE_WORDS = 4
 MAX_BITS = 4
 HASH_SEED = 42
-PIECE = 4096  # fingerprints of one anchor compared at once; larger anchors are split
+PIECE = 4096  # fingerprints compared at once; larger groups are split
 SMALL_GROUP = 16
 
 
@@ -107,6 +108,29 @@ def _group_links(keys: np.ndarray, values: np.ndarray, ids: np.ndarray) -> tuple
     return ids[found[:, 0]], ids[found[:, 1]]
 
 
+def by_blocks(common: DataFrame) -> DataFrame:
+    """``key``, ``bits`` and ``id`` of fingerprints under anchors too common to compare all that meet there.
+
+    The half that the anchor does not describe is cut into one block more than
+    bits may differ, so linked fingerprints agree in a block and meet there.
+    """
+    low = F.col("bits").bitwiseAND(F.lit((1 << 32) - 1))
+    other = F.when(F.col("anchor").bitwiseAND(F.lit(1 << 31)) == 0, F.shiftrightunsigned("bits", 32)).otherwise(low)
+    edges = [32 * i // (MAX_BITS + 1) for i in range(MAX_BITS + 2)]
+    blocks = [F.shiftrightunsigned(other, a).bitwiseAND(F.lit((1 << b - a) - 1)) for a, b in zip(edges, edges[1:])]
+    keys = F.array(*(F.xxhash64("anchor", F.lit(i), block) for i, block in enumerate(blocks)))
+    return common.select(F.explode(keys).alias("key"), "bits", "id")
+
+
+def _in_pieces(groups: DataFrame) -> DataFrame:
+    """The same rows with groups (``key``) of more than ``PIECE`` rows split, every two pieces meeting in a group of their own."""
+    pieces = groups.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key", F.ceil(F.col("n") / PIECE).cast("int").alias("pieces"))
+    own = groups.join(stored(pieces, "block-sizes"), "key").withColumn("own", F.pmod(F.hash("bits"), F.col("pieces")))
+    others = F.expr("IF(pieces = 1, array(0), filter(sequence(0, pieces - 1), x -> x <> own))")
+    pair = F.xxhash64("key", F.least("own", "other"), F.greatest("own", "other"))
+    return own.withColumn("other", F.explode(others)).select(pair.alias("key"), "bits", "id")
+
+
 def fingerprint_links(distinct: DataFrame) -> DataFrame:
     """Links ``a``, ``b`` between the ``id`` values of different fingerprints (``bits``) at most four bits apart.
 
@@ -135,12 +159,11 @@ def fingerprint_links(distinct: DataFrame) -> DataFrame:
                 held = held.slice(end)
 
     spread_out = distinct.select("bits", "id").mapInArrow(spread, "anchor bigint, bits bigint, id bigint")
-    pieces = spread_out.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor", F.ceil(F.col("n") / PIECE).cast("int").alias("pieces"))
-    pieces = stored(pieces, "anchor-sizes")  # dealt out anew for the join, so that Spark can split a very common anchor
-    # Every two pieces of an anchor meet in a group of their own.
-    own = spread_out.join(pieces, "anchor").withColumn("own", F.pmod(F.hash("bits"), F.col("pieces")))
-    others = F.expr("IF(pieces = 1, array(0), filter(sequence(0, pieces - 1), x -> x <> own))")
-    met = own.withColumn("other", F.explode(others)).select(F.xxhash64("anchor", F.least("own", "other"), F.greatest("own", "other")).alias("key"), "bits", "id")
+    # Stored counts are dealt out anew for the joins, so that Spark can split a very common anchor.
+    sizes = stored(spread_out.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1"), "anchor-sizes")
+    met = spread_out.join(sizes.where(F.col("n") <= PIECE), "anchor").select(F.col("anchor").alias("key"), "bits", "id")
+    common = stored(sizes.where(F.col("n") > PIECE).select("anchor"), "common-anchors")
+    met = met.unionByName(_in_pieces(stored(by_blocks(spread_out.join(common, "anchor")), "common-anchor-blocks")))
     return met.repartition("key").sortWithinPartitions("key").mapInArrow(compare, "a bigint, b bigint").distinct()
 
 

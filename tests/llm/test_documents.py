@@ -82,6 +82,25 @@ def test_large_anchor_groups_stay_connected(spark, monkeypatch):
     assert {row.component for row in components.connected_components(links).collect()} == {0}
 
 
+@pytest.mark.parametrize("shift", [0, 32])
+def test_common_anchors_lose_no_link(spark, monkeypatch, shift):
+    monkeypatch.setattr(near_duplicates, "PIECE", 50)
+    rng = np.random.default_rng(4)
+    # One half is the same everywhere but for a bit or two, so all share anchors; the other half holds pairs up to four bits apart.
+    seeds = rng.integers(0, 1 << 31, 150).astype(np.uint64)
+    flips = np.array([sum(1 << int(b) for b in rng.choice(31, n % 5, replace=False)) for n in range(150)], np.uint64)
+    values = np.unique(np.concatenate((seeds, seeds ^ flips)) << np.uint64(shift) ^ np.uint64(3 << 33 - shift))
+    near = np.argwhere(np.triu(np.bitwise_count(values[:, None] ^ values) <= 4, 1))
+    group = list(range(len(values)))
+    for _ in range(4):
+        for a, b in near.tolist():
+            group[a] = group[b] = min(group[a], group[b])
+    rows = list(enumerate(values.view(np.int64).tolist()))
+    links = near_duplicates.fingerprint_links(spark.createDataFrame(rows, "id long, bits long"))
+    found = {row.node: row.component for row in components.connected_components(links).collect()}
+    assert [found.get(i, i) for i in range(len(values))] == group and len(found) > 200
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(60)] + [(100, 101), (101, 100), (7, 7)], "a long, b long")
     found = {row.node: row.component for row in components.connected_components(links).collect()}
