@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.operators.successors import shared_successor_counts, shared_successors
 from quarry.sources.tables import BucketedFiles, VersionedTable, stored
 
 MISSING = "Missing"
@@ -57,39 +58,16 @@ def out_neighbors(edges: DataFrame) -> DataFrame:
     )
 
 
-def shared_successors(edges: DataFrame) -> DataFrame:
-    """``[src, dst, common]``: one row per edge and vertex that both its ends lead to.
-
-    Only the end with fewer successors is expanded, and each of its successors
-    is looked up among the edges of the other end.  A hub is thus expanded only
-    for edges that join it to a larger hub, and the rows made on the way stay
-    far below the square of its size.
-    """
-    degrees = edges.groupBy("src").agg(F.count(F.lit(1)).alias("n"))
-    ends = edges.select("src", "dst").join(degrees.withColumnRenamed("n", "src_n"), "src").join(
-        degrees.select(F.col("src").alias("dst"), F.col("n").alias("dst_n")), "dst"
-    )
-    fewer_at_src = F.col("src_n") <= F.col("dst_n")
-    expanded = ends.select(
-        "src", "dst",
-        F.when(fewer_at_src, F.col("src")).otherwise(F.col("dst")).alias("small"),
-        F.when(fewer_at_src, F.col("dst")).otherwise(F.col("src")).alias("large"),
-    ).join(edges.select(F.col("src").alias("small"), F.col("dst").alias("common")), "small")
-    known = edges.select(F.col("src").alias("large"), F.col("dst").alias("common"))
-    return expanded.join(known, ["large", "common"], "left_semi").select("src", "dst", "common")
-
-
 def common_neighbors(edges: DataFrame) -> DataFrame:
     """For every edge, the successors shared by its two endpoints, descending; ``[]`` if there are none."""
-    lists = shared_successors(edges).groupBy("src", "dst").agg(F.sort_array(F.collect_list("common"), asc=False).alias("common"))
+    lists = shared_successors(edges).select("src", "dst", F.sort_array("common", asc=False).alias("common"))
     none = F.array().cast("array<bigint>")
     return edges.join(lists, ["src", "dst"], "left").select("src", "dst", "weight", F.coalesce("common", none).alias("common"))
 
 
 def common_neighbor_count(edges: DataFrame) -> DataFrame:
     """For every edge, how many successors its two endpoints share."""
-    counts = shared_successors(edges).groupBy("src", "dst").agg(F.count(F.lit(1)).alias("n_common"))
-    return edges.join(counts, ["src", "dst"], "left").select("src", "dst", F.coalesce("n_common", F.lit(0)).cast("bigint").alias("n_common"))
+    return edges.join(shared_successor_counts(edges), ["src", "dst"], "left").select("src", "dst", F.coalesce("n_common", F.lit(0)).cast("bigint").alias("n_common"))
 
 
 def clustering(vertices: DataFrame, edges: DataFrame) -> DataFrame:
@@ -105,8 +83,11 @@ def clustering(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     sized = links.join(degrees.toDF("a", "a_n"), "a").join(degrees.toDF("b", "b_n"), "b")
     upwards = F.col("a_n") <= F.col("b_n")  # a is the smaller id, which decides between equal ones
     turned = stored(sized.select(F.when(upwards, F.col("a")).otherwise(F.col("b")).alias("src"), F.when(upwards, F.col("b")).otherwise(F.col("a")).alias("dst")), "links")
-    corners = shared_successors(turned).select(F.explode(F.array("src", "dst", "common")).alias("id"))
-    triangles = corners.groupBy("id").agg(F.count(F.lit(1)).alias("n_triangles"))
+    n = F.size("common").cast("bigint")
+    ends = F.array(F.struct(F.col("src").alias("id"), n.alias("n")), F.struct(F.col("dst").alias("id"), n.alias("n")))
+    thirds = F.transform("common", lambda v: F.struct(v.alias("id"), F.lit(1).cast("bigint").alias("n")))
+    corners = shared_successors(turned).select(F.inline(F.concat(ends, thirds)))
+    triangles = corners.groupBy("id").agg(F.sum("n").alias("n_triangles"))
     zero = F.lit(0).cast("bigint")
     counted = vertices.select("id").join(degrees, "id", "left").join(triangles, "id", "left").select(
         "id", F.coalesce("n_linked", zero).alias("n_linked"), F.coalesce("n_triangles", zero).alias("n_triangles")

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quarry.operators import graph as graph_ops
-from quarry.operators import reach
+from quarry.operators import reach, successors
 from quarry.plans import graph
 from quarry.sources.tables import BucketedFiles, VersionedTable
 from tests.conftest import assert_same_rows, duck_rows
@@ -148,6 +148,15 @@ def test_common_successors_match_brute_force(spark, seed):
     assert got == {(a, b): sorted(after[a] & after[b], reverse=True) for a, b in pairs}
 
 
+def test_successors_are_copied_once_per_block(spark):
+    # 120 made-up airports that all lead to one another: an edge's row per shared successor would make 1.7 million.
+    n = 120
+    edges = spark.range(n).toDF("src").crossJoin(spark.range(n).toDF("dst")).withColumn("weight", F.lit(1))
+    copies = successors._cells(edges, 4).agg(F.sum(F.size("others"))).first()[0]
+    assert copies <= (2 * 4 + 1) * n * n
+    assert [tuple(r) for r in graph_ops.common_neighbor_count(edges).groupBy("n_common").count().collect()] == [(n, n * n)]
+
+
 def test_leaderboard_and_lookup(spark, small_dir):
     ranked = (
         graph.airport_pagerank(spark, small_dir)
