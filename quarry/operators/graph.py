@@ -154,16 +154,17 @@ def next_ranks(state: DataFrame, shares: DataFrame, sending: Column, reset: floa
     """The state after one round in which the ``sending`` vertices pass on their last change.
 
     With ``shares`` bucketed by ``src`` and ``part`` only the vertices travel to
-    the edges, and the sums that the edges give back.
+    the edges, and the sums that the edges give back.  Neither side is broadcast:
+    that would take it through the driver again in every round.
     """
     senders = state.filter(sending).select(F.col("id").alias("src"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), "delta")
     received = (
-        senders.join(shares, ["src", "part"])
+        senders.join(shares.hint("merge"), ["src", "part"])
         .groupBy(F.col("dst").alias("id"))
         .agg(F.sum(F.col("delta") * F.col("share")).alias("received"))
     )
     delta = (F.lit(1.0 - reset) * F.coalesce(F.col("received"), F.lit(0.0))).alias("delta")
-    return state.join(received, "id", "left").select("id", (F.col("rank") + delta).alias("rank"), delta, "parts")
+    return state.join(received.hint("merge"), "id", "left").select("id", (F.col("rank") + delta).alias("rank"), delta, "parts")
 
 
 def pagerank(

@@ -157,6 +157,14 @@ def test_successors_are_copied_once_per_block(spark):
     assert [tuple(r) for r in graph_ops.common_neighbor_count(edges).groupBy("n_common").count().collect()] == [(n, n * n)]
 
 
+def test_a_round_broadcasts_nothing(spark):
+    state = spark.createDataFrame([(1, 0.15, 0.15, 1), (2, 0.15, 0.15, 0)], graph_ops.PAGERANK_STATE_DDL)
+    shares = spark.createDataFrame([(1, 0, 2, 1.0)], graph_ops.EDGE_SHARES_DDL)
+    following = graph_ops.next_ranks(state, shares, F.col("parts") > 0, 0.15)
+    assert {r.id: round(r["rank"], 6) for r in following.collect()} == {1: 0.15, 2: 0.2775}
+    assert "Broadcast" not in following._jdf.queryExecution().executedPlan().toString()
+
+
 def test_leaderboard_and_lookup(spark, small_dir):
     ranked = (
         graph.airport_pagerank(spark, small_dir)
