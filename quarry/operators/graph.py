@@ -60,14 +60,12 @@ def out_neighbors(edges: DataFrame) -> DataFrame:
 
 def common_neighbors(edges: DataFrame) -> DataFrame:
     """For every edge, the successors shared by its two endpoints, descending; ``[]`` if there are none."""
-    lists = shared_successors(edges).select("src", "dst", F.sort_array("common", asc=False).alias("common"))
-    none = F.array().cast("array<bigint>")
-    return edges.join(lists, ["src", "dst"], "left").select("src", "dst", "weight", F.coalesce("common", none).alias("common"))
+    return shared_successors(edges)
 
 
 def common_neighbor_count(edges: DataFrame) -> DataFrame:
     """For every edge, how many successors its two endpoints share."""
-    return edges.join(shared_successor_counts(edges), ["src", "dst"], "left").select("src", "dst", F.coalesce("n_common", F.lit(0)).cast("bigint").alias("n_common"))
+    return shared_successor_counts(edges).select("src", "dst", "n_common")
 
 
 def clustering(vertices: DataFrame, edges: DataFrame) -> DataFrame:
@@ -82,7 +80,7 @@ def clustering(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     degrees = links.select(F.explode(F.array("a", "b")).alias("id")).groupBy("id").agg(F.count(F.lit(1)).alias("n_linked"))
     sized = links.join(degrees.toDF("a", "a_n"), "a").join(degrees.toDF("b", "b_n"), "b")
     upwards = F.col("a_n") <= F.col("b_n")  # a is the smaller id, which decides between equal ones
-    turned = stored(sized.select(F.when(upwards, F.col("a")).otherwise(F.col("b")).alias("src"), F.when(upwards, F.col("b")).otherwise(F.col("a")).alias("dst")), "links")
+    turned = stored(sized.select(F.when(upwards, F.col("a")).otherwise(F.col("b")).alias("src"), F.when(upwards, F.col("b")).otherwise(F.col("a")).alias("dst"), F.lit(1).cast("bigint").alias("weight")), "links")
     n = F.size("common").cast("bigint")
     ends = F.array(F.struct(F.col("src").alias("id"), n.alias("n")), F.struct(F.col("dst").alias("id"), n.alias("n")))
     thirds = F.transform("common", lambda v: F.struct(v.alias("id"), F.lit(1).cast("bigint").alias("n")))

@@ -3,7 +3,9 @@
 The lists of successors are dealt into a grid of cells: one block of vertices by
 another.  An edge is answered in the one cell that holds the lists of both its
 ends, so a list travels once per block and never once per edge, and the rows
-that a hub would otherwise multiply into never exist.
+that a hub would otherwise multiply into never exist.  The edge comes out whole,
+in its final form: what its ends share is far larger than the edges themselves
+and would have to travel again for any later join or sort.
 """
 
 from __future__ import annotations
@@ -30,26 +32,28 @@ def _block(vertex: Column, blocks: int) -> Column:
 
 
 def _cells(edges: DataFrame, blocks: int) -> DataFrame:
-    """``[cell, role, id, others]``: what every cell needs, with each list in all cells of its block."""
-    lists = edges.groupBy(F.col("src").alias("id")).agg(F.collect_list("dst").alias("others"))
+    """``[cell, role, id, others, weights]``: what every cell needs, with each list in all cells of its block."""
+    lists = edges.groupBy(F.col("src").alias("id")).agg(F.sort_array(F.collect_list("dst"), asc=False).alias("others"))
     own = _block(F.col("id"), blocks)
     every = F.sequence(F.lit(0), F.lit(blocks - 1))
     cells = F.array_distinct(F.concat(F.transform(every, lambda b: own * blocks + b), F.transform(every, lambda b: b * blocks + own)))
-    dealt = lists.select(F.explode(cells).alias("cell"), F.lit(LISTS).alias("role"), "id", "others")
+    dealt = lists.select(F.explode(cells).alias("cell"), F.lit(LISTS).alias("role"), "id", "others", F.array().cast("array<bigint>").alias("weights"))
 
     sizes = edges.groupBy("src").agg(F.count(F.lit(1)).alias("n"))
-    ends = edges.select("src", "dst").join(sizes.toDF("src", "src_n"), "src").join(sizes.toDF("dst", "dst_n"), "dst")
+    ends = edges.select("src", "dst", "weight").join(sizes.toDF("src", "src_n"), "src").join(sizes.toDF("dst", "dst_n"), "dst")
     more_at_dst = F.col("src_n") <= F.col("dst_n")
     asked = ends.select(
         F.when(more_at_dst, F.lit(BY_DST)).otherwise(F.lit(BY_SRC)).alias("role"),
         F.when(more_at_dst, F.col("dst")).otherwise(F.col("src")).alias("id"),
         F.when(more_at_dst, F.col("src")).otherwise(F.col("dst")).alias("other"),
+        "weight",
     ).withColumn("cell", _block(F.col("id"), blocks) * blocks + _block(F.col("other"), blocks))
-    return dealt.unionByName(asked.groupBy("cell", "role", "id").agg(F.collect_list("other").alias("others")))
+    grouped = asked.groupBy("cell", "role", "id").agg(F.collect_list(F.struct("other", "weight")).alias("edges"))
+    return dealt.unionByName(grouped.select("cell", "role", "id", F.col("edges.other").alias("others"), F.col("edges.weight").alias("weights")))
 
 
-def _look_up(cell: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """``(src, dst, count, common)`` for some edges of a cell at a time; ``common`` holds their vertices one after another."""
+def _look_up(cell: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """``(src, dst, weight, count, common)`` for some edges of a cell at a time; ``common`` holds their vertices one after another."""
     role, ids = cell["role"].to_numpy(), cell["id"].to_numpy()
     others = pa.concat_arrays(cell["others"].chunks)
     values, sizes = others.flatten().to_numpy(), others.value_lengths().to_numpy().astype(np.int64)
@@ -64,6 +68,7 @@ def _look_up(cell: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarra
     # One entry per edge from here on; ``turn`` is the place of its larger end in ``asking``.
     turn = np.repeat(np.arange(len(asking)), sizes[asking])
     end = values[ranges(at[asking], sizes[asking])]
+    weights = pa.concat_arrays(cell["weights"].chunks).flatten().to_numpy()
     small = listed[np.searchsorted(known, end)]
     before = np.cumsum(sizes[small]) - sizes[small]
     slots = max(1, FLAGS // len(names))
@@ -79,37 +84,39 @@ def _look_up(cell: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarra
         hits = reached[np.repeat(part % slots * len(names), sizes[some]) + found]
         counts = np.add.reduceat(hits, before[first:last] - before[first], dtype=np.int64)
         reached[marks] = False
-        kept = counts > 0
-        rows, other = asking[part[kept]], end[first:last][kept]
+        rows, other = asking[part], end[first:last]
         to_large = role[rows] == BY_DST
-        yield np.where(to_large, other, ids[rows]), np.where(to_large, ids[rows], other), counts[kept], names[found[hits]]
+        yield np.where(to_large, other, ids[rows]), np.where(to_large, ids[rows], other), weights[first:last], counts, names[found[hits]]
 
 
 def _answers(batches: Iterator[pa.RecordBatch], with_lists: bool) -> Iterator[pa.RecordBatch]:
-    for src, dst, counts, common in _look_up(pa.Table.from_batches(list(batches))):
+    for src, dst, weight, counts, common in _look_up(pa.Table.from_batches(list(batches))):
         result = pa.array(counts)
         if with_lists:
             result = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(counts)), pa.int32()), pa.array(common))
-        yield pa.RecordBatch.from_arrays([pa.array(src), pa.array(dst), result], ["src", "dst", "common" if with_lists else "n_common"])
+        yield pa.RecordBatch.from_arrays([pa.array(src), pa.array(dst), pa.array(weight), result], ["src", "dst", "weight", "common" if with_lists else "n_common"])
 
 
-def _answered(edges: DataFrame, with_lists: bool, schema: str) -> DataFrame:
+def _answered(edges: DataFrame, with_lists: bool) -> DataFrame:
     blocks = max(MIN_BLOCKS, -(-edges.count() // BLOCK_EDGES))
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from _answers(batches, with_lists)
 
-    return _cells(edges, blocks).groupBy("cell").applyInArrow(answer, schema)
+    result, none = ("common array<bigint>", F.array().cast("array<bigint>")) if with_lists else ("n_common bigint", F.lit(0).cast("bigint"))
+    found = _cells(edges, blocks).groupBy("cell").applyInArrow(answer, f"src bigint, dst bigint, weight bigint, {result}")
+    dead_ends = edges.join(edges.select(F.col("src").alias("dst")).distinct(), "dst", "left_anti")
+    return found.union(dead_ends.select("src", "dst", "weight", none))
 
 
 def shared_successors(edges: DataFrame) -> DataFrame:
-    """``[src, dst, common]``: for every edge whose ends share successors, these in no fixed order.
+    """``[src, dst, weight, common]``: every edge with the successors that its ends share, descending.
 
-    ``edges`` holds each pair of ``src`` and ``dst`` once.
+    ``edges`` holds each pair of ``src`` and ``dst`` once, with its ``weight``.
     """
-    return _answered(edges, True, "src bigint, dst bigint, common array<bigint>")
+    return _answered(edges, True)
 
 
 def shared_successor_counts(edges: DataFrame) -> DataFrame:
-    """``[src, dst, n_common]``: for every edge whose ends share successors, how many."""
-    return _answered(edges, False, "src bigint, dst bigint, n_common bigint")
+    """``[src, dst, weight, n_common]``: every edge with the number of successors that its ends share."""
+    return _answered(edges, False)

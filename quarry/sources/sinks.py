@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quarry.sources.tables import stored
+
 
 def text_sink(df: DataFrame, path: str, sep: str = "\t", order_by: list[str | Column] | None = None) -> None:
     """Write one text line per row, columns joined by ``sep``.
@@ -37,8 +39,11 @@ def single_file_sink(df: DataFrame, path: str, fmt: str = "parquet", **options:
 
     All rows pass through one task, so use this only for results whose size is
     bounded (reports, edge lists of a bounded graph), never for fact tables.
+    That task only copies: the rows are computed and stored in parallel before,
+    compressed, which takes less room than a shuffle of the same rows.
     """
-    df.repartition(1).write.options(**options).format(fmt).save(path)
+    rows = stored(df, "single_file")
+    rows.coalesce(1).write.options(**options).format(fmt).save(path)
 
 
 def bucket_of(key: Column, n: int) -> Column:

@@ -148,6 +148,20 @@ def test_common_successors_match_brute_force(spark, seed):
     assert got == {(a, b): sorted(after[a] & after[b], reverse=True) for a, b in pairs}
 
 
+def test_edges_leave_the_lookup_whole(spark):
+    # Made-up edges of different weight; nothing leads on from 4.
+    weights = {(1, 2): 5, (1, 3): 6, (2, 3): 7, (2, 1): 8, (3, 4): 9, (1, 4): 10, (2, 4): 11}
+    edges = spark.createDataFrame([(a, b, w) for (a, b), w in weights.items()], "src bigint, dst bigint, weight bigint")
+    common = graph_ops.common_neighbors(edges)
+    assert {(r.src, r.dst): (r.weight, r.common) for r in common.collect()} == {
+        (1, 2): (5, [4, 3]), (1, 3): (6, [4]), (2, 3): (7, [4]), (2, 1): (8, [4, 3]), (3, 4): (9, []), (1, 4): (10, []), (2, 4): (11, [])
+    }
+    plan = common._jdf.queryExecution().optimizedPlan().toString()
+    # The shared successors are the bulk of the data: nothing may join or sort them once they are found.
+    above = plan[: plan.index("FlatMapGroupsInArrow")]
+    assert "Join" not in above and "Sort" not in above
+
+
 def test_successors_are_copied_once_per_block(spark):
     # 120 made-up airports that all lead to one another: an edge's row per shared successor would make 1.7 million.
     n = 120
