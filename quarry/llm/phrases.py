@@ -4,11 +4,12 @@ Texts become shards of word numbers, each stored as a Burrows-Wheeler transform
 with its own word list.  Extending every row range of such an index by the word
 before it, depth by depth, enumerates all phrases of a shard with their counts.
 
-Counts are then summed across shards in two steps, since most phrases are rare.
-First each phrase is only a short hash and a small count; these are added up by
-hash range, and every shard learns which of its phrases may be frequent.  Only
-those are written out as text and counted exactly, so equal hashes cost a little
-work but never change a count.
+Counts are then summed across shards in three steps, since most phrases are rare
+and the frequent ones are in most shards.  First each phrase is only a short hash
+and a small count; these are added up by hash range, and every shard learns which
+of its phrases may be frequent.  Those are counted in full, told apart by 96 bits
+of two unrelated hashes.  Last, one of the shards that hold a frequent phrase
+writes it out as text, so there is one row per phrase, however many shards there are.
 """
 
 from __future__ import annotations
@@ -52,6 +53,24 @@ class WordNumbers(dict):
         return number
 
 
+def _range_bits(entries: int) -> int:
+    """How many leading bits of a hash divide ``entries`` into ranges of at most ``RANGE_ENTRIES``, about."""
+    return (entries // RANGE_ENTRIES).bit_length()
+
+
+def _spans(hashes: np.ndarray, bits: int) -> list[tuple[int, int, int]]:
+    """Number, start and end of each of ``2 ** bits`` equal hash ranges that has any of the sorted ``hashes``."""
+    starts = np.arange(1 << bits, dtype=np.uint64) << np.uint64(64 - bits) if bits else np.zeros(1, np.uint64)
+    ends = np.append(np.searchsorted(hashes, starts), len(hashes)).tolist()
+    return [(part, a, b) for part, (a, b) in enumerate(zip(ends, ends[1:])) if a < b]
+
+
+def _mixed(hashes: np.ndarray, word_hashes: np.ndarray) -> np.ndarray:
+    """The hash of each phrase with one more word."""
+    hashes = (hashes ^ word_hashes) * np.uint64(0xD6E8FEB86659FD93)
+    return hashes ^ hashes >> np.uint64(32)
+
+
 def _ranks(values: np.ndarray) -> np.ndarray:
     """Each value's position among the distinct ones."""
     order = np.argsort(values)
@@ -93,8 +112,7 @@ class PhraseIndex:
             fresh = np.ones(len(rest), bool)
             fresh[1:] = (self.first[1:] != self.first[:-1]) | (rest[1:] != rest[:-1])
             rows, group = np.flatnonzero(fresh), np.cumsum(fresh) - 1
-            hashes = (hashes[rest[rows]] ^ word_hashes[self.first[rows]]) * np.uint64(0xD6E8FEB86659FD93)
-            hashes ^= hashes >> np.uint64(32)
+            hashes = _mixed(hashes[rest[rows]], word_hashes[self.first[rows]])
             kept = inside[rows]
             yield rows[kept], np.diff(rows, append=len(rest))[kept], hashes[kept]
 
@@ -146,31 +164,41 @@ def index_shards(docs: DataFrame) -> DataFrame:
     return stored(texts.mapInArrow(build, SHARD_SCHEMA), "phrase-shards")
 
 
-class ShardPhrases:
+class StoredShard:
+    """The words and the phrase index of a row of ``index_shards``."""
+
+    def __init__(self, row: dict[str, Any]):
+        self.lang, self.words = row["lang"], row["words"].split(b" ")
+        self.start = f"{self.lang} ".encode()  # what the hash of every phrase begins with; no word holds a space, so none is equal to it
+        self.index = PhraseIndex(np.frombuffer(zstandard.decompress(row["previous"]), np.min_scalar_type(len(self.words))))
+
+
+class ShardPhrases(StoredShard):
     """All phrases of a stored shard in the order of their hashes."""
 
     def __init__(self, row: dict[str, Any], max_words: int):
-        self.words = row["words"].split(b" ")
-        previous = np.frombuffer(zstandard.decompress(row["previous"]), np.min_scalar_type(len(self.words)))
-        self.index = PhraseIndex(previous)
+        super().__init__(row)
         hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, self.words), np.uint64, len(self.words))
-        levels = list(self.index.phrases(hashes, xxhash.xxh3_64_intdigest(row["lang"]), max_words))
+        levels = list(self.index.phrases(hashes, xxhash.xxh3_64_intdigest(self.start), max_words))
         self.hashes = np.concatenate([level[2] for level in levels])
         order = np.argsort(self.hashes)
         self.hashes = self.hashes[order]
         self.rows, self.counts = (np.concatenate([level[i] for level in levels])[order] for i in (0, 1))
         self.lengths = np.repeat(np.arange(1, max_words + 1, dtype=np.uint8), [len(level[0]) for level in levels])[order]
 
-    def ranges(self, bits: int) -> np.ndarray:
-        """Where each of ``2 ** bits`` equal hash ranges begins, and the end."""
-        starts = np.arange(1 << bits, dtype=np.uint64) << np.uint64(64 - bits) if bits else np.zeros(1, np.uint64)
-        return np.append(np.searchsorted(self.hashes, starts), len(self.hashes))
+    def checks(self, chosen: np.ndarray) -> np.ndarray:
+        """32 bits of another hash of the ``chosen`` phrases, from another hash of their words."""
+        hashes = np.fromiter(map(xxhash.xxh64_intdigest, self.words), np.uint64, len(self.words))
+        found = np.full(len(chosen), xxhash.xxh64_intdigest(self.start), np.uint64)
+        for length in np.unique(self.lengths[chosen]).tolist():
+            here = np.flatnonzero(self.lengths[chosen] == length)
+            for numbers in self.index.words_at(self.rows[chosen[here]], length):
+                found[here] = _mixed(found[here], hashes[numbers])
+        return found.astype(np.uint32)
 
 
-def _possible(shards: DataFrame, max_words: int, min_count: int) -> DataFrame:
-    """``[shard, part, flags]``: one bit per phrase of a shard and hash range, set if all shards together may hold it often enough."""
-    total = shards.agg(F.sum("n_words")).first()[0] or 0
-    bits = max(0, (max_words * total // RANGE_ENTRIES).bit_length())
+def _possible(shards: DataFrame, bits: int, max_words: int, min_count: int) -> DataFrame:
+    """``[shard, part, n_possible, flags]``: one bit per phrase of a shard and hash range, set if all shards together may hold it often enough."""
     small = np.min_scalar_type(min_count)
     arrow = pa.schema([("shard", pa.int64()), ("part", pa.int64()), ("keys", pa.binary()), ("counts", pa.binary())])
 
@@ -178,10 +206,9 @@ def _possible(shards: DataFrame, max_words: int, min_count: int) -> DataFrame:
         for batch in batches:
             for row in batch.to_pylist():
                 held = ShardPhrases(row, max_words)
-                ends = held.ranges(bits)
+                spans = _spans(held.hashes, bits)
                 keys = (held.hashes << np.uint64(bits) >> np.uint64(32)).astype(np.uint32)
                 counts = np.minimum(held.counts, min_count).astype(small)
-                spans = [(part, a, b) for part, (a, b) in enumerate(zip(ends.tolist(), ends[1:].tolist())) if a < b]
                 columns = [[row["shard"]] * len(spans), [s[0] for s in spans], [keys[a:b].tobytes() for _, a, b in spans], [counts[a:b].tobytes() for _, a, b in spans]]
                 yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, arrow)], schema=arrow)
 
@@ -193,12 +220,56 @@ def _possible(shards: DataFrame, max_words: int, min_count: int) -> DataFrame:
         enough = np.add.reduceat(counts[order], starts, dtype=np.int64) >= min_count
         flags = np.empty(len(keys), bool)
         flags[order] = np.repeat(enough, np.diff(starts, append=len(keys)))
-        ends = np.cumsum([len(value.as_py()) // 4 for value in table["keys"]])[:-1]
-        packed = [np.packbits(part).tobytes() for part in np.split(flags, ends)]
-        return pa.table({"shard": table["shard"], "part": table["part"], "flags": pa.array(packed, pa.binary())})
+        parts = np.split(flags, np.cumsum([len(value.as_py()) // 4 for value in table["keys"]])[:-1])
+        packed = pa.array([np.packbits(part).tobytes() for part in parts], pa.binary())
+        return pa.table({"shard": table["shard"], "part": table["part"], "n_possible": pa.array([int(part.sum()) for part in parts], pa.int64()), "flags": packed})
 
     entries = shards.mapInArrow(hashed, "shard bigint, part bigint, keys binary, counts binary")
-    return stored(entries.groupBy("part").applyInArrow(add_up, "shard bigint, part bigint, flags binary"), "phrase-flags")
+    return stored(entries.groupBy("part").applyInArrow(add_up, "shard bigint, part bigint, n_possible bigint, flags binary"), "phrase-flags")
+
+
+def _with_parts(shards: DataFrame, parts: DataFrame) -> DataFrame:
+    """Each shard with all its rows of ``parts`` as a list."""
+    return shards.join(parts.groupBy("shard").agg(F.collect_list(F.struct(*parts.columns)).alias("parts")), "shard")
+
+
+def _totals(shards: DataFrame, max_words: int, min_count: int) -> DataFrame:
+    """``[shard, rows, lengths, totals]``: every frequent phrase once, as its first row in one of the shards that hold it."""
+    bits = _range_bits(max_words * (shards.agg(F.sum("n_words")).first()[0] or 0))
+    flags = _possible(shards, bits, max_words, min_count)
+    wide_bits = _range_bits(4 * (flags.agg(F.sum("n_possible")).first()[0] or 0))  # an entry is four times as long here
+    types = {"keys": np.uint64, "checks": np.uint32, "rows": np.uint32, "lengths": np.uint8, "counts": np.uint32}
+    arrow = pa.schema([("shard", pa.int64()), ("part", pa.int64()), *((name, pa.binary()) for name in types)])
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                held = ShardPhrases(row, max_words)
+                packed = {part["part"]: np.frombuffer(part["flags"], np.uint8) for part in row["parts"]}
+                chosen = np.concatenate([a + np.flatnonzero(np.unpackbits(packed[part], count=b - a)) for part, a, b in _spans(held.hashes, bits)])
+                values = [held.hashes[chosen], held.checks(chosen), held.rows[chosen], held.lengths[chosen], held.counts[chosen]]
+                spans = _spans(values[0], wide_bits)
+                columns = [[row["shard"]] * len(spans), [s[0] for s in spans]]
+                columns += [[column[a:b].tobytes() for _, a, b in spans] for column in map(np.ndarray.astype, values, types.values())]
+                yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, arrow)], schema=arrow)
+
+    def add_up(table: pa.Table) -> pa.Table:
+        keys, checks, rows, lengths, counts = (np.concatenate([np.frombuffer(value.as_py(), kind) for value in table[name]]) for name, kind in types.items())
+        order = np.lexsort((checks, keys))
+        fresh = np.ones(len(order), bool)
+        fresh[1:] = (np.diff(keys[order]) != 0) | (np.diff(checks[order]) != 0)
+        starts = np.flatnonzero(fresh)
+        totals = np.add.reduceat(counts[order], starts, dtype=np.int64)
+        writer = order[starts + checks[order[starts]] % np.diff(starts, append=len(order))]  # any shard that holds it, so that all share the writing
+        writer, totals = writer[totals >= min_count], totals[totals >= min_count]
+        shard = np.repeat(table["shard"].to_numpy(), [len(value.as_py()) for value in table["lengths"]])[writer]
+        by_shard = np.argsort(shard, kind="stable")
+        ids, first = np.unique(shard[by_shard], return_index=True)
+        columns = [[part.tobytes() for part in np.split(column[by_shard], first[1:])][: len(ids)] for column in (rows[writer], lengths[writer], totals)]
+        return pa.table({"shard": pa.array(ids, pa.int64())} | {name: pa.array(c, pa.binary()) for name, c in zip(("rows", "lengths", "totals"), columns)})
+
+    entries = _with_parts(shards, flags).mapInArrow(counted, "shard bigint, part bigint, " + ", ".join(f"{name} binary" for name in types))
+    return stored(entries.groupBy("part").applyInArrow(add_up, "shard bigint, rows binary, lengths binary, totals binary"), "phrase-totals")
 
 
 def frequent_phrases(shards: DataFrame, max_words: int = MAX_WORDS, min_count: int = MIN_COUNT) -> DataFrame:
@@ -210,25 +281,21 @@ def frequent_phrases(shards: DataFrame, max_words: int = MAX_WORDS, min_count: i
     def written(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
-                held = ShardPhrases(row, max_words)
-                parts = {part["part"]: np.frombuffer(part["flags"], np.uint8) for part in row["parts"]}
-                ends = held.ranges((row["n_parts"] - 1).bit_length())
-                flags = np.zeros(len(held.hashes), bool)
-                for part, packed in parts.items():
-                    flags[ends[part] : ends[part + 1]] = np.unpackbits(packed, count=ends[part + 1] - ends[part])
+                held = StoredShard(row)
                 words = np.array(held.words, object)
+                rows, lengths, totals = (
+                    np.concatenate([np.frombuffer(part[name], kind) for part in row["parts"]])
+                    for name, kind in (("rows", np.uint32), ("lengths", np.uint8), ("totals", np.int64))
+                )
                 for length in range(1, max_words + 1):
-                    chosen = np.flatnonzero(flags & (held.lengths == length))
-                    places = held.index.words_at(held.rows[chosen], length)
+                    chosen = np.flatnonzero(lengths == length)
+                    places = held.index.words_at(rows[chosen], length)
                     phrases = list(map(b" ".join, zip(*(words[numbers] for numbers in places))))
-                    columns = [[row["lang"]] * len(chosen), phrases, np.full(len(chosen), length), held.counts[chosen]]
+                    columns = [[held.lang] * len(chosen), phrases, np.full(len(chosen), length), totals[chosen]]
                     yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, arrow)], schema=arrow)
 
-    flags = _possible(shards, max_words, min_count)
-    n_parts = (flags.agg(F.max("part")).first()[0] or 0) + 1
-    by_shard = flags.groupBy("shard").agg(F.collect_list(F.struct("part", "flags")).alias("parts"))  # one bit per phrase of the shard
-    counts = shards.join(by_shard, "shard").withColumn("n_parts", F.lit(n_parts)).mapInArrow(written, "lang string, phrase string, n_words int, n bigint")
-    return stored(counts.groupBy("lang", "phrase", "n_words").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count), "phrase-counts")
+    totals = _totals(shards, max_words, min_count)
+    return stored(_with_parts(shards, totals).mapInArrow(written, "lang string, phrase string, n_words int, n bigint"), "phrase-counts")
 
 
 def _exact(column: str | Column) -> Column:

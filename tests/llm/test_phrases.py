@@ -59,6 +59,33 @@ def test_counts_and_collocations(spark, monkeypatch, shard_words, range_entries)
     }
 
 
+def test_frequent_phrases_are_written_once_however_many_shards(spark, monkeypatch):
+    monkeypatch.setattr(phrases, "SHARD_WORDS", 20)
+    rows = [("en", "one two three four five six seven eight " * 3)] * 40
+    docs, made = spark.createDataFrame(rows, "lang string, text string").repartition(4), []
+    shards = phrases.index_shards(docs)
+    assert shards.count() == 40
+    plain = type(docs).mapInArrow
+    monkeypatch.setattr(type(docs), "mapInArrow", lambda *args: made.append(plain(*args)) or made[-1])
+    found = {row.phrase: row.n for row in phrases.frequent_phrases(shards).collect()}
+    assert found == {phrase: n for phrase, n in plain_counts(rows)["en"].items() if n >= 30}
+    assert made[-1].count() == len(found)
+
+
+def test_words_that_are_language_codes(spark):
+    rows = [(lang, f"{word} " * (40 + 10 * i + j)) for i, lang in enumerate(("en", "de", None)) for j, word in enumerate(("en", "de", "und"))]
+    found = phrases.frequent_phrases(phrases.index_shards(spark.createDataFrame(rows, "lang string, text string"))).collect()
+    assert {(r.lang, r.phrase): r.n for r in found} == {(lang, p): n for lang, c in plain_counts(rows).items() for p, n in c.items() if n >= 30}
+
+
+def test_few_phrases_in_many_hash_ranges(spark, monkeypatch):
+    monkeypatch.setattr(phrases, "RANGE_ENTRIES", 64)
+    for word in "fe":
+        shards = phrases.index_shards(spark.createDataFrame([("en", f"{word} " * 1000)], "lang string, text string"))
+        found = {row.phrase: row.n for row in phrases.frequent_phrases(shards).collect()}
+        assert found == {" ".join([word] * k): 1001 - k for k in range(1, 5)}
+
+
 def test_scores_of_counts_near_the_largest_integer(spark):
     n = 2**62
     rows = [("en", "a", 1, n), ("en", "b", 1, n), ("en", "a b", 2, n - 1)]
