op8_personal_data: cut up only texts that hold a match

Symptom: finding personal data took over 500 CPU seconds a GB, nearly all in one stage that only runs regular expressions.
Evidence: each text was searched twice in full for each of six kinds, once to split it and once to extract the matches, though few texts hold any one kind. The e-mail and address patterns alone took more than half of that time.
Fix: a text is now split and its matches extracted only if the pattern is found in it. Characters that every match must contain, such as @ in an e-mail address, are looked for before the pattern.
Effect: at 0.6 GB of input CPU 367 -> 167 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 26 -> 9 s, peak JVM execution memory of a task 38 -> 38 MB; at 6 GB of input CPU 2668 -> 837 s, shuffle 0.12 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 61 -> 21 s, peak JVM execution memory of a task 50 -> 50 MB; with hot keys, at 0.6 GB of input CPU 190 -> 130 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 13 -> 6 s, peak JVM execution memory of a task 38 -> 38 MB.

@@ -49,9 +49,13 @@ _IBAN = "|".join(f"(?:{countries})[0-9]{{2}}(?: ?[A-Z0-9]){{{length - 4}}}" for
 
 @dataclass(frozen=True)
 class Kind:
-    """A kind of personal data: its pattern, a check of a match ``m``, and scores without and with a context word."""
+    """A kind of personal data: its pattern, a check of a match ``m``, and scores without and with a context word.
+
+    Every match contains the ``mark``, which is quicker to look for than the pattern; it is empty if they share none.
+    """
 
     name: str
+    mark: str
     pattern: str
     check: str
     score: float
@@ -61,12 +65,12 @@ class Kind:
 
 # Possessive quantifiers and the tests before a run keep long runs of one character linear.
 KINDS = [
-    Kind("email", r"(?:(?<![A-Za-z0-9._%+-])|\G)[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]++)++", "true", 0.9, "mail|contact", 1.0),
-    Kind("ip", r"(?:(?<![0-9])|\G)[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++", rf"m RLIKE '^{_BYTE}(?:[.]{_BYTE}){{3}}$'", 0.7, "address|host|server", 0.9),
-    Kind("card", r"[0-9](?:[ -]?[0-9])++", f"length({_DIGITS}) BETWEEN 16 AND 19 AND luhn_check({_DIGITS})", 0.9, "card|visa|pay", 1.0),
-    Kind("phone", r"\+[0-9][ ().0-9-]+[0-9]", f"length({_DIGITS}) BETWEEN 8 AND 15", 0.7, "phone|call|tel|fax", 0.9),
-    Kind("iban", rf"\b(?=[A-Z]{{2}}[0-9]{{2}})(?:{_IBAN})\b", f"{_REMAINDER} = 1", 0.9, "iban|account|bank", 1.0),
-    Kind("ssn", r"\b[0-9]{3}-[0-9]{2}-[0-9]{4}\b", "true", 0.2, "ssn|social security", 0.8),
+    Kind("email", "@", r"(?:(?<![A-Za-z0-9._%+-])|\G)[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]++)++", "true", 0.9, "mail|contact", 1.0),
+    Kind("ip", ".", r"(?:(?<![0-9])|\G)[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++", rf"m RLIKE '^{_BYTE}(?:[.]{_BYTE}){{3}}$'", 0.7, "address|host|server", 0.9),
+    Kind("card", "", r"[0-9](?:[ -]?[0-9])++", f"length({_DIGITS}) BETWEEN 16 AND 19 AND luhn_check({_DIGITS})", 0.9, "card|visa|pay", 1.0),
+    Kind("phone", "+", r"\+[0-9][ ().0-9-]+[0-9]", f"length({_DIGITS}) BETWEEN 8 AND 15", 0.7, "phone|call|tel|fax", 0.9),
+    Kind("iban", "", rf"\b(?=[A-Z]{{2}}[0-9]{{2}})(?:{_IBAN})\b", f"{_REMAINDER} = 1", 0.9, "iban|account|bank", 1.0),
+    Kind("ssn", "-", r"\b[0-9]{3}-[0-9]{2}-[0-9]{4}\b", "true", 0.2, "ssn|social security", 0.8),
 ]
 BASE_KINDS = [kind.name for kind in KINDS[:4]]
 
@@ -76,9 +80,14 @@ def _literal(text: str) -> str:
 
 
 def _parted(kind: Kind, text: str) -> Column:
-    """A text around and inside the matches of a kind: ``gaps``, one more than there are ``found``."""
+    """A text around and inside the matches of a kind: ``gaps``, one more than there are ``found``.
+
+    Most texts have no match of a kind, so only those that have one are cut up.
+    """
     pattern = _literal(kind.pattern)
-    return F.expr(f"struct(split({text}, {pattern}, -1) AS gaps, regexp_extract_all({text}, {pattern}, 0) AS found)")
+    return F.expr(f"""IF(contains({text}, '{kind.mark}') AND {text} RLIKE {pattern},
+        struct(split({text}, {pattern}, -1) AS gaps, regexp_extract_all({text}, {pattern}, 0) AS found),
+        struct(array({text}) AS gaps, CAST(array() AS array<string>) AS found))""")
 
 
 def _score(kind: Kind, part: str) -> str:

@@ -179,6 +179,19 @@ def test_personal_data(spark):
     assert masked[2] == "IBAN <IBAN>, ssn <SSN>, code 078-05-1120" + " " * 50
 
 
+def test_only_texts_with_a_match_are_cut_up(spark):
+    # Made-up texts: marks without a match, no text at all, and rows that come twice or have no id.
+    rows = [(1, "a @ b. + -"), (2, ""), (3, None), (None, "to x@y.org"), (4, "to x@y.org"), (4, "to x@y.org")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = personal_data.find_personal_data(docs)
+    spans = [(row.doc_id, [(s.start, s.end) for s in row.spans]) for row in found.collect()]
+    assert sorted(spans, key=str) == [(1, []), (2, []), (3, []), (4, [(3, 10)]), (4, [(3, 10)]), (None, [(3, 10)])]
+    assert [row.text for row in personal_data.mask_personal_data(docs).collect()] == ["a @ b. + -", "", None, *["to <EMAIL>"] * 3]
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    tested = re.findall(r"if \(\(Contains\(text#\d+, .?\) AND RLIKE\(text", plan)
+    assert len(tested) == plan.count("split(text") == len(personal_data.KINDS)
+
+
 def test_account_numbers_before_other_capitals_and_amounts(spark):
     # Made-up sentences around published sample numbers.
     numbers = ["DE89 3704 0044 0532 0130 00", "DE89370400440532013000", "DE89370400440532013000", "NO93 8601 1117 947", "MT84MALT011000012345MTLCAST001S"]
