@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import zlib
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +28,8 @@ from quarry.sources.tables import read_table
 
 SEQUENCE_TOKENS = 1024
 MUCH_ROOM = 1 / 16  # of a sequence: pieces are cut to fill gaps of this size or more
+PIECES_AT_ONCE = 1_000  # a task hands its pieces on once it holds so many
+CACHED_CHUNKS = 250_000  # in each cache generation; the few pieces held leave room for more than the usual number
 
 Part = tuple[int, int]  # length of the part in a sequence, length of the piece it is the beginning of
 
@@ -35,6 +37,22 @@ PIECE_SCHEMA = "doc_id bigint, start bigint, length bigint, ids_crc32 bigint, do
 PIECE_ARROW = pa.schema([(name, pa.int64()) for name in ("doc_id", "start", "length", "ids_crc32", "doc_tokens")])
 
 
+def cut_pieces(batches: Iterator[pa.RecordBatch], encode: Callable[[str], bytes], capacity: int, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """The pieces of every text in small batches, as their ids take more memory than the texts."""
+    for batch in batches:
+        rows = []
+        for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
+            ids = encode(text.as_py() or "")
+            for at in range(0, len(ids), 4 * capacity):
+                piece = ids[at : at + 4 * capacity]
+                rows.append((doc_id, at // 4, len(piece) // 4, zlib.crc32(piece), len(ids) // 4, piece))
+            if len(rows) >= PIECES_AT_ONCE:
+                yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema)
+                rows = []
+        if rows:
+            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema)
+
+
 def token_pieces(docs: DataFrame, tokenizer: Broadcast, capacity: int = SEQUENCE_TOKENS, with_ids: bool = False) -> DataFrame:
     """Each document's token ids, end id included, cut every ``capacity`` tokens.
 
@@ -47,19 +65,7 @@ def token_pieces(docs: DataFrame, tokenizer: Broadcast, capacity: int = SEQUENCE
     arrow = PIECE_ARROW.append(pa.field("ids", pa.binary())) if with_ids else PIECE_ARROW
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(tokenizer.value).encode
-        for batch in batches:
-            rows = []
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
-                ids = encode(text.as_py() or "")
-                for at in range(0, len(ids), 4 * capacity):
-                    piece = ids[at : at + 4 * capacity]
-                    rows.append((doc_id, at // 4, len(piece) // 4, zlib.crc32(piece), len(ids) // 4, piece))
-                if len(rows) > 50_000:
-                    yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), arrow)], schema=arrow)
-                    rows = []
-            if rows:
-                yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), arrow)], schema=arrow)
+        return cut_pieces(batches, encoder(tokenizer.value, CACHED_CHUNKS).encode, capacity, arrow)
 
     return docs.select("doc_id", "text").mapInArrow(cut, PIECE_SCHEMA + (", ids binary" if with_ids else ""))
 

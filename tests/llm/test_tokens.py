@@ -4,6 +4,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from quarry.llm import packing, wavelet
@@ -111,3 +112,14 @@ def test_cut_pieces_hold_every_token_once(spark):
     without = packing.pack(pieces, 64, keep_ids=False)
     assert "ids" not in without.columns
     assert sum(r.length for r in without.collect()) == sum(filled.values())
+
+
+def test_pieces_are_handed_on_in_small_batches():
+    # Made-up texts, each longer than one piece; one has no text, one no id, and one comes twice.
+    texts = [(i, "x" * 30) for i in range(3000)] + [(3000, None), (None, "y" * 25), (7, "x" * 30)]
+    batch = pa.RecordBatch.from_pylist([{"doc_id": i, "text": text} for i, text in texts])
+    schema = packing.PIECE_ARROW.append(pa.field("ids", pa.binary()))
+    found = list(packing.cut_pieces([batch], lambda text: text.encode("utf-32-le") + bytes(4), 10, schema))
+    assert max(b.num_rows for b in found) < packing.PIECES_AT_ONCE + 4
+    rows = [(row["doc_id"], row["start"], row["length"], row["doc_tokens"]) for b in found for row in b.to_pylist()]
+    assert rows == [(i, at, min(10, n - at), n) for i, text in texts for n in [len(text or "") + 1] for at in range(0, n, 10)]
